@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
-from feedlens.plans import reports
-from feedlens.sources.lake import read_feed, save_table
+from feedlens.plans import analytics, quality, reports
+from feedlens.sources.lake import read_feed, read_source, save_table
 from feedlens.workspace import run_folder, use_utc
 
 
@@ -51,38 +51,122 @@ clean_geo_feed = _clean_job("geo", "clean_geo_feed")
 clean_user_feed = _clean_job("user", "clean_user_feed")
 
 
-def _report_job(name: str, build, needs, order=None, **options):
+def _inputs(spark: SparkSession, root: str, needs) -> list:
+    """Load what a job needs: clean tables (``pin``), raw feeds (``pin_feed``),
+    all raw feeds or sources as dicts (``feeds``, ``sources``)."""
+    use_utc(spark)
+    cleaners = {"pin": clean_pin, "geo": clean_geo, "user": clean_user}
+    out = []
+    for need in needs:
+        if need in cleaners:
+            out.append(cleaners[need](read_feed(spark, root, need)))
+        elif need.endswith("_feed"):
+            out.append(read_feed(spark, root, need[:-5]))
+        elif need == "feeds":
+            out.append({e: read_feed(spark, root, e) for e in ("pin", "geo", "user")})
+        elif need == "sources":
+            out.append({e: read_source(spark, root, e) for e in ("pin", "geo", "user")})
+        else:
+            raise ValueError(f"unknown input {need!r}")
+    return out
+
+
+def _job(name: str, build, needs, order=None, write: bool = True, **options):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        feeds = clean_feeds(spark, root)
-        return store(spark, build(*[feeds[e] for e in needs], **options), name, order)
+        result = build(*_inputs(spark, root, needs), **options)
+        return store(spark, result, name, order) if write else result
     run.__name__ = name
-    run.__doc__ = (build.__doc__ or "").strip().splitlines()[0] + " Written as a report table."
+    run.__doc__ = (build.__doc__ or name).strip().splitlines()[0]
     return run
 
 
+
+
 _COUNTRY_ORDER = [("country", "desc"), ("category_count", "desc")]
-category_counts_by_country = _report_job(
+category_counts_by_country = _job(
     "category_counts_by_country", reports.category_counts_by_country, ("pin", "geo"), _COUNTRY_ORDER)
-category_counts_by_year = _report_job(
+category_counts_by_year = _job(
     "category_counts_by_year", reports.category_counts_by_year, ("pin", "geo"),
     [("post_year", "desc"), ("category_count", "desc")])
-followers_by_country_poster = _report_job(
+followers_by_country_poster = _job(
     "followers_by_country_poster", reports.followers_by_country_poster, ("pin", "geo"),
     [("follower_count", "desc")])
-followers_by_country_poster_filled = _report_job(
+followers_by_country_poster_filled = _job(
     "followers_by_country_poster_filled", reports.followers_by_country_poster, ("pin", "geo"),
     [("follower_count", "desc")], fill=0)
-category_counts_by_age_group = _report_job(
+category_counts_by_age_group = _job(
     "category_counts_by_age_group", reports.category_counts_by_age_group, ("pin", "user"),
     [("age_group", "desc"), ("category_count", "desc")])
-median_followers_by_age_group = _report_job(
+median_followers_by_age_group = _job(
     "median_followers_by_age_group", reports.median_followers_by_age_group, ("pin", "user"),
     [("age_group", "asc")])
-users_joined_by_year = _report_job(
+users_joined_by_year = _job(
     "users_joined_by_year", reports.users_joined_by_year, ("user",), [("date_joined", "asc")])
-median_followers_by_join_year = _report_job(
+median_followers_by_join_year = _job(
     "median_followers_by_join_year", reports.median_followers_by_join_year, ("pin", "user"))
-median_followers_by_age_group_joined = _report_job(
+median_followers_by_age_group_joined = _job(
     "median_followers_by_age_group_joined", reports.median_followers_by_age_group_joined, ("pin", "user"))
-top_category_by_country = _report_job(
+top_category_by_country = _job(
     "top_category_by_country", reports.top_category_by_country, ("pin", "geo"))
+
+
+# Data quality.
+pin_feed_validation_report = _job("pin_feed_validation_report", quality.pin_feed_validation_report, ("pin_feed",),
+                                  write=False)
+
+
+def quarantine_bad_pins(spark: SparkSession, root: str) -> DataFrame:
+    """Split landed pins into a quarantine (with reasons) and a clean table; return the quarantine."""
+    (raw,) = _inputs(spark, root, ("pin_feed",))
+    bad, good = quality.split_quarantine(raw)
+    folder = run_folder(spark, "quarantine_bad_pins")
+    save_table(good, f"{folder}/clean_pins")
+    return save_table(bad, f"{folder}/quarantine")
+
+
+dedup_clean_pins = _job("dedup_clean_pins", quality.dedup_clean_pins, ("pin",))
+feed_source_reconciliation = _job("feed_source_reconciliation", quality.feed_source_reconciliation,
+                                  ("feeds", "sources"), write=False)
+orphan_feed_records = _job("orphan_feed_records", quality.orphan_feed_records, ("feeds",), write=False)
+redelivery_stats = _job("redelivery_stats", quality.redelivery_stats, ("feeds",), write=False)
+source_coverage = _job("source_coverage", quality.source_coverage, ("feeds", "sources"), write=False)
+invalid_coordinates = _job("invalid_coordinates", quality.invalid_coordinates, ("geo_feed",), write=False)
+unparseable_timestamps = _job("unparseable_timestamps", quality.unparseable_timestamps, ("geo_feed", "user_feed"),
+                              write=False)
+poster_name_variants = _job("poster_name_variants", quality.poster_name_variants, ("pin",), write=False)
+
+# Analytics.
+posts_per_country_month = _job("posts_per_country_month", analytics.posts_per_country_month, ("pin", "geo"),
+                               write=False)
+category_share_by_country = _job("category_share_by_country", analytics.category_share_by_country, ("pin", "geo"),
+                                 write=False)
+top_posters_by_followers = _job("top_posters_by_followers", analytics.top_posters_by_followers, ("pin",),
+                                write=False)
+poster_activity_summary = _job("poster_activity_summary", analytics.poster_activity_summary, ("pin",), write=False)
+tag_counts_by_category = _job("tag_counts_by_category", analytics.tag_counts_by_category, ("pin",), write=False)
+media_type_counts_by_category = _job("media_type_counts_by_category", analytics.media_type_counts_by_category,
+                                     ("pin",), write=False)
+posts_by_hour_of_day = _job("posts_by_hour_of_day", analytics.posts_by_hour_of_day, ("pin", "geo"), write=False)
+signups_by_country_year = _job("signups_by_country_year", analytics.signups_by_country_year, ("user", "geo"),
+                               write=False)
+posting_event_wide_table = _job("posting_event_wide_table", analytics.posting_event_wide_table,
+                                ("pin", "geo", "user"))
+cohort_post_year_counts = _job("cohort_post_year_counts", analytics.cohort_post_year_counts, ("pin", "geo", "user"),
+                               write=False)
+category_yearly_trend = _job("category_yearly_trend", analytics.category_yearly_trend, ("pin", "geo"), write=False)
+follower_tier_counts = _job("follower_tier_counts", analytics.follower_tier_counts, ("pin",), write=False)
+median_followers_by_category = _job("median_followers_by_category", analytics.median_followers_by_category,
+                                    ("pin",), write=False)
+save_folder_counts = _job("save_folder_counts", analytics.save_folder_counts, ("pin",), write=False)
+country_bounding_boxes = _job("country_bounding_boxes", analytics.country_bounding_boxes, ("geo_feed",),
+                              write=False)
+posts_per_grid_cell = _job("posts_per_grid_cell", analytics.posts_per_grid_cell, ("pin", "geo_feed"), write=False)
+distinct_posters_by_country = _job("distinct_posters_by_country", analytics.distinct_posters_by_country,
+                                   ("pin", "geo"), write=False)
+approx_distinct_posters_by_country = _job("approx_distinct_posters_by_country",
+                                          analytics.approx_distinct_posters_by_country, ("pin", "geo"), write=False)
+approx_follower_quantiles_by_category = _job("approx_follower_quantiles_by_category",
+                                             analytics.approx_follower_quantiles_by_category, ("pin",), write=False)
+heavy_hitter_posters = _job("heavy_hitter_posters", analytics.heavy_hitter_posters, ("pin",), write=False)
+sampled_category_counts = _job("sampled_category_counts", analytics.sampled_category_counts, ("pin_feed",),
+                               write=False)

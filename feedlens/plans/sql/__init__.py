@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_CLEAN_VIEWS = ("clean_pin", "clean_geo", "clean_user")
+# Shared views, in dependency order: each may use the ones before it.
+_CLEAN_VIEWS = ("pin_parsed", "geo_parsed", "user_parsed", "clean_pin", "clean_geo", "clean_user")
 
 
 def _read(name: str) -> str:
@@ -19,8 +20,17 @@ def _read(name: str) -> str:
 def load(name: str) -> str:
     """The SQL for ``name``, with the clean views it needs defined as CTEs."""
     body = _read(name).strip().rstrip(";")
-    ctes = [f"{v} AS ({_read(v).strip().rstrip(';')})" for v in _CLEAN_VIEWS if v in body and v != name]
-    return f"WITH {', '.join(ctes)}\n{body}" if ctes else body
+    texts = {v: _read(v).strip().rstrip(";") for v in _CLEAN_VIEWS}
+    needed: set[str] = set()
+    for v in reversed(_CLEAN_VIEWS):  # a view can only use earlier ones
+        if v != name and (v in body or any(v in texts[w] for w in needed)):
+            needed.add(v)
+    ctes = [f"{v} AS ({texts[v]})" for v in _CLEAN_VIEWS if v in needed]
+    if not ctes:
+        return body
+    if body[:4].upper() == "WITH":
+        return f"WITH {', '.join(ctes)},\n{body[4:].lstrip()}"
+    return f"WITH {', '.join(ctes)}\n{body}"
 
 
 def available() -> list[str]:

@@ -1,5 +1,3 @@
 -- Clean locations: coordinates packed, ISO timestamp text parsed strictly as UTC.
-SELECT CAST(ind AS INTEGER) AS ind, country, [latitude, longitude] AS coordinates,
-       CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$')
-            THEN TRY_CAST(replace(timestamp, 'T', ' ') AS TIMESTAMP) END AS timestamp
-FROM geo_feed
+SELECT CAST(ind AS INTEGER) AS ind, country, [latitude, longitude] AS coordinates, parsed_timestamp AS timestamp
+FROM geo_parsed

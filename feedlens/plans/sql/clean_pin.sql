@@ -1,32 +1,6 @@
 -- Clean pins: sentinel cells to NULL, compact follower counts parsed exactly, save path extracted.
-SELECT CAST(index AS INTEGER) AS ind, unique_id, title, description,
-       TRY_CAST(CASE WHEN NOT fc_ok THEN NULL WHEN sgn <> '-' THEN mag
-                     WHEN regexp_matches(behind, '[1-9]') THEN -mag - 1
-                     ELSE -mag END AS INTEGER) AS follower_count,
-       poster_name, tag_list, is_image_or_video, image_src,
-       CASE WHEN save_location IS NULL THEN NULL
-            ELSE coalesce(regexp_extract(save_location, '/[^ \t\n\r\f\v]+', 0), '') END AS save_location,
-       category
-FROM (
-  SELECT *, TRY_CAST(whole || CASE suffix WHEN 'k' THEN rpad(frac, 3, '0') WHEN 'M' THEN rpad(frac, 6, '0') ELSE '' END
-                     AS DECIMAL(38, 0)) AS mag,
-         CASE suffix WHEN 'k' THEN substring(frac, 4) WHEN 'M' THEN substring(frac, 7) ELSE frac END AS behind
-  FROM (
-    SELECT *, regexp_extract(fc, '^([+-]?)([0-9]+)(?:\.([0-9]+))?([kM]?)$', 1) AS sgn,
-              regexp_extract(fc, '^([+-]?)([0-9]+)(?:\.([0-9]+))?([kM]?)$', 2) AS whole,
-              regexp_extract(fc, '^([+-]?)([0-9]+)(?:\.([0-9]+))?([kM]?)$', 3) AS frac,
-              regexp_extract(fc, '^([+-]?)([0-9]+)(?:\.([0-9]+))?([kM]?)$', 4) AS suffix,
-              regexp_matches(fc, '^([+-]?)([0-9]+)(?:\.([0-9]+))?([kM]?)$') AS fc_ok
-    FROM (
-      SELECT index,
-             nullif(unique_id, 'User Info Error') AS unique_id,
-             nullif(title, 'User Info Error') AS title,
-             nullif(description, 'User Info Error') AS description,
-             nullif(poster_name, 'User Info Error') AS poster_name,
-             regexp_replace(nullif(follower_count, 'User Info Error'), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS fc,
-             nullif(tag_list, 'User Info Error') AS tag_list,
-             nullif(is_image_or_video, 'User Info Error') AS is_image_or_video,
-             nullif(image_src, 'User Info Error') AS image_src,
-             nullif(save_location, 'User Info Error') AS save_location,
-             nullif(category, 'User Info Error') AS category
-      FROM pin_feed)))
+SELECT CAST(index AS INTEGER) AS ind, n_unique_id AS unique_id, n_title AS title, n_description AS description,
+       parsed_follower_count AS follower_count, n_poster_name AS poster_name, n_tag_list AS tag_list,
+       n_is_image_or_video AS is_image_or_video, n_image_src AS image_src, save_path AS save_location,
+       n_category AS category
+FROM pin_parsed

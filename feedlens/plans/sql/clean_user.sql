@@ -1,7 +1,4 @@
 -- Clean users: names joined by two spaces (NULL if either is NULL), join time parsed as UTC.
-SELECT CAST(ind AS INTEGER) AS ind,
-       first_name || '  ' || last_name AS user_name,
-       CAST(age AS INTEGER) AS age,
-       CASE WHEN regexp_matches(date_joined, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$')
-            THEN TRY_CAST(replace(date_joined, 'T', ' ') AS TIMESTAMP) END AS date_joined
-FROM user_feed
+SELECT CAST(ind AS INTEGER) AS ind, first_name || '  ' || last_name AS user_name, CAST(age AS INTEGER) AS age,
+       parsed_date_joined AS date_joined
+FROM user_parsed
