@@ -34,35 +34,38 @@ def as_timestamp(df: DataFrame, name: str) -> Column:
     return c.cast("timestamp")
 
 
-def clean_pin(raw: DataFrame, sentinels=(SENTINEL,)) -> DataFrame:
+def clean_pin(raw: DataFrame, sentinels=(SENTINEL,), keep=()) -> DataFrame:
     """Raw pins (feed, source or stream payload) to the clean pin table.
 
     Sentinel cells become NULL first; then compact follower counts are parsed,
-    the key is renamed ``ind`` and the save path is extracted.
+    the key is renamed ``ind`` and the save path is extracted. Columns named in
+    ``keep`` are passed through unchanged after the clean ones.
     """
-    df = nullify_sentinel(raw.select(*RAW_PIN_COLUMNS), sentinels)
+    text = [c for c in RAW_PIN_COLUMNS if isinstance(raw.schema[c].dataType, T.StringType)]
+    df = nullify_sentinel(raw.select(*RAW_PIN_COLUMNS, *[k for k in keep if k not in RAW_PIN_COLUMNS]),
+                          sentinels, text)
     return df.select(
         F.col("index").try_cast("int").alias("ind"), "unique_id", "title", "description",
         parse_compact_count(F.col("follower_count")).alias("follower_count"),
         "poster_name", "tag_list", "is_image_or_video", "image_src",
-        extract_save_path(F.col("save_location")).alias("save_location"), "category")
+        extract_save_path(F.col("save_location")).alias("save_location"), "category", *keep)
 
 
-def clean_geo(raw: DataFrame) -> DataFrame:
+def clean_geo(raw: DataFrame, keep=()) -> DataFrame:
     """Raw locations to the clean table: coordinates packed, time parsed as UTC."""
     return raw.select(
         F.col("ind").try_cast("int").alias("ind"), "country",
         pack_coordinates(F.col("latitude"), F.col("longitude")).alias("coordinates"),
-        as_timestamp(raw, "timestamp").alias("timestamp"))
+        as_timestamp(raw, "timestamp").alias("timestamp"), *keep)
 
 
-def clean_user(raw: DataFrame, sep: str = "  ") -> DataFrame:
+def clean_user(raw: DataFrame, sep: str = "  ", keep=()) -> DataFrame:
     """Raw users to the clean table: names joined by ``sep``, join time parsed as UTC."""
     return raw.select(
         F.col("ind").try_cast("int").alias("ind"),
         join_name(F.col("first_name"), F.col("last_name"), sep).alias("user_name"),
         F.col("age").try_cast("int").alias("age"),
-        as_timestamp(raw, "date_joined").alias("date_joined"))
+        as_timestamp(raw, "date_joined").alias("date_joined"), *keep)
 
 
 CLEANERS = {"pin": clean_pin, "geo": clean_geo, "user": clean_user}

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from feedlens.functions import age_group, coordinates_ok, follower_tier, split_tags
 from feedlens.operators.aggregates import exact_median
+from feedlens.operators.cleaning import clean_pin
 from feedlens.operators.joins import inner_join, left_join
+from feedlens.operators.sampling import bernoulli_by_hash
 
 
 def _count(alias: str):
@@ -169,13 +171,9 @@ def heavy_hitter_posters(pins: DataFrame, share: float = 0.01) -> DataFrame:
 def sampled_category_counts(raw_pins: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Category counts estimated from a seeded Bernoulli sample of the landed pins.
 
-    A row is kept when a 64-bit hash of the seed, its content and its position
-    in its file falls below ``fraction``: the same seed and input give the
-    same sample on any cluster layout, and no shuffle is needed to draw it.
+    The sample is drawn before cleaning (see
+    :func:`feedlens.operators.sampling.bernoulli_by_hash`): the same seed and
+    input give the same sample on any cluster layout, with no shuffle to draw it.
     """
-    from feedlens.operators.cleaning import clean_pin
-    pos = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    h = F.xxhash64(F.lit(seed), *pos, *[F.col(c) for c in raw_pins.columns])
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    sample = clean_pin(raw_pins.where(u < fraction))
+    sample = clean_pin(bernoulli_by_hash(raw_pins, fraction, seed))
     return sample.groupBy("category").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("posts_est"))

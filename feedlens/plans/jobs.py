@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans import analytics, quality, reports
-from feedlens.sources.lake import read_feed, read_source, save_table
+from feedlens import schemas
+from feedlens.operators import sampling
+from feedlens.sources import extract, stream, topics
+from feedlens.sources.lake import read_feed, read_source, save_table, table_path
 from feedlens.workspace import run_folder, use_utc
 
 
@@ -170,3 +173,70 @@ approx_follower_quantiles_by_category = _job("approx_follower_quantiles_by_categ
 heavy_hitter_posters = _job("heavy_hitter_posters", analytics.heavy_hitter_posters, ("pin",), write=False)
 sampled_category_counts = _job("sampled_category_counts", analytics.sampled_category_counts, ("pin_feed",),
                                write=False)
+
+
+# Sources and sinks.
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return _inputs(spark, root, ("sources",))[0]
+
+
+def source_row_at_offset(spark: SparkSession, root: str, offset: int = 1000, count: int = 3) -> DataFrame:
+    """Source pins at positions ``offset`` .. ``offset + count - 1`` by ascending index."""
+    return sampling.rows_at_offset(_sources(spark, root)["pin"], "index", offset, count)
+
+
+def aligned_sample_draws(spark: SparkSession, root: str, n: int = 10000, seed: int = 42) -> DataFrame:
+    """Seeded draws with replacement, aligned across the pin, location and user sources."""
+    src = _sources(spark, root)
+    return sampling.aligned_draws(spark, src["pin"], {"geo": src["geo"], "user": src["user"]}, n, seed)
+
+
+def topic_envelopes(spark: SparkSession, root: str, prefix: str = "feed") -> DataFrame:
+    """Topic request bodies for every source row of the three entities."""
+    src = _sources(spark, root)
+    parts = [topics.topic_envelopes(src[e], e, prefix) for e in ("pin", "geo", "user")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def stream_envelopes(spark: SparkSession, root: str, stream_name: str = "feed-stream") -> DataFrame:
+    """Keyed-stream request bodies for every source row of the three entities."""
+    src = _sources(spark, root)
+    parts = [stream.stream_envelopes(src[e], e, stream_name) for e in ("pin", "geo", "user")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def publish_keyed_stream(spark: SparkSession, root: str, stream_path: str | None = None) -> DataFrame:
+    """Publish all source records to one keyed stream folder; return the published records."""
+    path = stream_path or f"{run_folder(spark, 'publish_keyed_stream')}/stream"
+    stream.publish(stream.keyed_records(_sources(spark, root)), path)
+    return spark.read.parquet(path).select("partitionKey", "ind", "data")
+
+
+def land_topic_files(spark: SparkSession, root: str, out: str | None = None, prefix: str = "feed") -> DataFrame:
+    """Land the three feeds as JSON-lines topic folders; rows and files per (topic, partition)."""
+    lake = out or run_folder(spark, "land_topic_files")
+    feeds = _inputs(spark, root, ("feeds",))[0]
+    result = None
+    for entity in ("pin", "geo", "user"):
+        name = topics.topic_name(prefix, entity)
+        topics.land_topic(feeds[entity], lake, name)
+        part = topics.landed_file_counts(spark, lake, name)
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
+def source_extract(spark: SparkSession, root: str, lower: int = 0, upper: int = 11000, ranges: int = 8,
+                   out: str | None = None) -> DataFrame:
+    """Copy the three sources into lake tables with key-range reads; return the pin extract."""
+    lake = out or run_folder(spark, "source_extract")
+    written = {}
+    for entity in ("pin", "geo", "user"):
+        key = schemas.ENTITIES[entity][3]
+        path = table_path(root, f"{entity}_source")
+
+        def read(pred, path=path, schema=schemas.ENTITIES[entity][1]):
+            return spark.read.schema(schema).parquet(path).where(pred)
+
+        written[entity] = save_table(extract.read_ranges(read, key, lower, upper, ranges),
+                                     table_path(lake, f"{entity}_extract"))
+    return written["pin"]

@@ -47,3 +47,8 @@ def save_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwri
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stream_glob(root: str, name: str) -> str:
+    """A path the file stream source can follow for table ``name``, stored as a file or a folder."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
