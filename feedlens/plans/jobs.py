@@ -240,3 +240,43 @@ def source_extract(spark: SparkSession, root: str, lower: int = 0, upper: int =
         written[entity] = save_table(extract.read_ranges(read, key, lower, upper, ranges),
                                      table_path(lake, f"{entity}_extract"))
     return written["pin"]
+
+
+def daily_feed_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The scheduled daily run over the landed feeds: clean tables and all eight reports stored."""
+    from feedlens.plans.daily import read_feed_tables, run_daily_reports
+    return run_daily_reports(spark, read_feed_tables(spark, root), out or run_folder(spark, "daily_feed_reports"))
+
+
+# Similarity, clustering and classification.
+def near_duplicate_descriptions(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of source pins whose descriptions are near copies (3-word shingle Jaccard >= threshold)."""
+    from feedlens.operators.similarity import near_duplicate_pairs
+    pins = _sources(spark, root)["pin"]
+    pairs = near_duplicate_pairs(pins, "index", "description", threshold)
+    return pairs.select(F.col("id_a").alias("index_a"), F.col("id_b").alias("index_b"), "similarity")
+
+
+def geo_location_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Regions of posting locations found by k-means on the globe."""
+    from feedlens.operators.learning import location_clusters
+    (geo_feed,) = _inputs(spark, root, ("geo_feed",))
+    return location_clusters(geo_feed, k)
+
+
+def category_text_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Categories predicted from text for clean pins whose category is missing.
+
+    The model trains on the pins that have a category; its held-out accuracy
+    is reported on every row so the labels can be judged.
+    """
+    from feedlens.operators.learning import (category_label, holdout_split, predict_categories,
+                                             train_category_model)
+    (pins,) = _inputs(spark, root, ("pin",))
+    labelled = pins.where(F.col("category").isNotNull())
+    train, test = holdout_split(labelled)
+    scored = predict_categories(train_category_model(train), test, keep=("category",))
+    accuracy = scored.agg(F.avg((F.col("predicted_category") == category_label(F.col("category"))).cast("double")))
+    model = train_category_model(labelled)
+    missing = pins.where(F.col("category").isNull())
+    return predict_categories(model, missing).withColumn("holdout_accuracy", accuracy.scalar())
