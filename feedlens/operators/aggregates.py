@@ -43,3 +43,13 @@ def top_n_per_group(df: DataFrame, group: list[str], order: Column, n: int = 1,
     ranked = df.withColumn("__rank", F.rank().over(w))
     kept = ranked.where(F.col("__rank") <= n)
     return kept.withColumnRenamed("__rank", rank_alias) if rank_alias else kept.drop("__rank")
+
+
+def row_digest(df: DataFrame, columns=None) -> Column:
+    """SHA-256 of a row's values (NULL distinct from empty text), for grouping equal rows.
+
+    Grouping on the 32-byte digest instead of every column keeps wide rows,
+    such as long descriptions, out of the shuffle.
+    """
+    cols = columns or df.columns
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)

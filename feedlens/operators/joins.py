@@ -18,7 +18,9 @@ _SPREAD_WIDTH = 1 << 20
 
 
 def _spread_key(df: DataFrame, key: str):
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.lit(_SPREAD_WIDTH))
+    # Deterministic per input split and row content, so a retried task sends
+    # every row to the same reducer again. Only evaluated for NULL keys.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]), F.lit(_SPREAD_WIDTH))
     return F.coalesce(F.col(key).cast("long"), F.lit(_SPREAD_BASE) + salt)
 
 

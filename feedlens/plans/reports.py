@@ -18,14 +18,14 @@ POST_YEARS = (2018, 2022)
 JOIN_YEARS = (2015, 2020)
 
 
-def pins_with_geo(pins: DataFrame, geo: DataFrame) -> DataFrame:
-    return left_join(pins.select("ind", "category", "poster_name", "follower_count"),
-                     geo.select("ind", "country", "timestamp"))
+def pins_with_geo(pins: DataFrame, geo: DataFrame, pin_cols=("category",), geo_cols=("country",)) -> DataFrame:
+    """Clean pins left-joined to clean locations, carrying only the named columns."""
+    return left_join(pins.select("ind", *pin_cols), geo.select("ind", *geo_cols))
 
 
-def pins_with_users(pins: DataFrame, users: DataFrame) -> DataFrame:
-    return left_join(pins.select("ind", "category", "follower_count"),
-                     users.select("ind", "age", "date_joined"))
+def pins_with_users(pins: DataFrame, users: DataFrame, pin_cols=("category",), user_cols=("age",)) -> DataFrame:
+    """Clean pins left-joined to clean users, carrying only the named columns."""
+    return left_join(pins.select("ind", *pin_cols), users.select("ind", *user_cols))
 
 
 def category_counts_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def category_counts_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
 
 def category_counts_by_year(pins: DataFrame, geo: DataFrame, years=POST_YEARS) -> DataFrame:
     """Posts per (post year, category) for years in ``years`` (both ends included)."""
-    joined = pins_with_geo(pins, geo).withColumn("post_year", F.year("timestamp"))
+    joined = pins_with_geo(pins, geo, geo_cols=("timestamp",)).withColumn("post_year", F.year("timestamp"))
     counts = (joined.where(F.col("post_year").between(*years))
               .groupBy("post_year", "category").agg(F.count(F.lit(1)).alias("category_count")))
     return counts.orderBy(F.desc_nulls_last("post_year"), F.desc_nulls_last("category_count"))
@@ -48,7 +48,7 @@ def followers_by_country_poster(pins: DataFrame, geo: DataFrame, fill: int | Non
     A poster's count is added once per post and per matching location. With
     ``fill`` set, missing counts add ``fill`` instead of being skipped.
     """
-    joined = pins_with_geo(pins, geo)
+    joined = pins_with_geo(pins, geo, ("poster_name", "follower_count"))
     value = F.col("follower_count") if fill is None else F.coalesce("follower_count", F.lit(fill))
     sums = joined.groupBy("country", "poster_name").agg(F.sum(value).cast("bigint").alias("follower_count"))
     return sums.orderBy(F.desc_nulls_last("follower_count"))
@@ -64,7 +64,7 @@ def category_counts_by_age_group(pins: DataFrame, users: DataFrame) -> DataFrame
 
 def median_followers_by_age_group(pins: DataFrame, users: DataFrame) -> DataFrame:
     """Exact median follower count per age group, ascending by label."""
-    joined = pins_with_users(pins, users).withColumn("age_group", age_group(F.col("age")))
+    joined = pins_with_users(pins, users, ("follower_count",)).withColumn("age_group", age_group(F.col("age")))
     return exact_median(joined, ["age_group"], "follower_count", "median_follower_count").orderBy("age_group")
 
 
@@ -78,14 +78,15 @@ def users_joined_by_year(users: DataFrame, years=JOIN_YEARS) -> DataFrame:
 
 def median_followers_by_join_year(pins: DataFrame, users: DataFrame, years=JOIN_YEARS) -> DataFrame:
     """Exact median follower count per poster join year within ``years``."""
-    joined = pins_with_users(pins, users).withColumn("date_joined", F.year("date_joined"))
+    joined = pins_with_users(pins, users, ("follower_count",), ("date_joined",)) \
+        .withColumn("date_joined", F.year("date_joined"))
     kept = joined.where(F.col("date_joined").between(*years))
     return exact_median(kept, ["date_joined"], "follower_count", "median_follower_count")
 
 
 def median_followers_by_age_group_joined(pins: DataFrame, users: DataFrame, years=JOIN_YEARS) -> DataFrame:
     """Exact median follower count per age group, for posters who joined within ``years``."""
-    joined = pins_with_users(pins, users)
+    joined = pins_with_users(pins, users, ("follower_count",), ("age", "date_joined"))
     kept = joined.where(F.year("date_joined").between(*years)).withColumn("age_group", age_group(F.col("age")))
     return exact_median(kept, ["age_group"], "follower_count", "median_follower_count")
 

@@ -16,7 +16,7 @@ def test_every_sql_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, scale):
-    root = data_dir(scale) if scale != "odd" else data_dir("../odd")
+    root = data_dir(scale)
     assert_same_bag(getattr(jobs, name)(spark, root), duck(root, reference_sql.load(name)))
 
 
