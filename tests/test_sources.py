@@ -166,3 +166,13 @@ def test_aligned_draws(spark, medium):
     # Roughly uniform: no pin drawn far more often than n/N.
     counts = collections.Counter(drawn.values())
     assert max(counts.values()) < 8 * n / len(_source_rows(medium, "pin")) + 5
+
+
+def test_rows_at_offset_without_top_k(spark, medium, monkeypatch):
+    from feedlens.operators import sampling
+    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
+    src = sorted(_source_rows(medium, "pin"), key=lambda r: r["index"])
+    df = read_source(spark, medium, "pin")
+    for offset, count in ((0, 3), (1000, 3), (len(src) - 2, 5), (len(src), 3)):
+        got = [r["index"] for r in sampling.rows_at_offset(df, "index", offset, count).collect()]
+        assert got == [r["index"] for r in src[offset:offset + count]]
