@@ -2,26 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-
-def with_position(df: DataFrame, order: str, alias: str = "position", ranges: int | None = None) -> DataFrame:
-    """Add the 0-based rank of each row in ``order`` (a unique column), computed in parallel.
-
-    Rows are range-partitioned on ``order``; each range numbers its rows
-    locally and adds the row count of all earlier ranges, taken from a table
-    with one row per range. No step gathers the table into one task, and the
-    result does not depend on how the input was partitioned.
-    """
-    n = ranges or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(order)).withColumn("__range", F.spark_partition_id())
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__range").orderBy(order)) - 1)
-    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
-    before = sizes.select("__range", (F.sum("__size").over(Window.orderBy("__range")) - F.col("__size"))
-                          .alias("__before"))
-    # One row per range: bounded by the number of ranges, safe to broadcast.
-    return local.join(F.broadcast(before), "__range") \
-        .withColumn(alias, F.col("__local") + F.col("__before")).drop("__range", "__local", "__before")
+from feedlens.operators.ordered import with_position
 
 
 # Largest offset + count served by a top-k; beyond it positions are computed in parallel.
