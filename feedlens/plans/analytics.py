@@ -36,7 +36,7 @@ def top_posters_by_followers(pins: DataFrame, k: int = 100) -> DataFrame:
 
     The k-th largest value is found with a distributed top-k (bounded per
     task) and applied as a scalar filter, so no global sort of all posters is
-    needed; only the kept rows are ranked.
+    needed. Ranks are computed over the at most ``k`` distinct kept values.
     """
     per_poster = pins.where(F.col("poster_name").isNotNull()).groupBy("poster_name") \
         .agg(F.max("follower_count").alias("max_follower_count"), _count("posts")) \
@@ -44,8 +44,14 @@ def top_posters_by_followers(pins: DataFrame, k: int = 100) -> DataFrame:
     kth = per_poster.select("max_follower_count").orderBy(F.desc("max_follower_count")).limit(k) \
         .agg(F.min("max_follower_count")).scalar()
     kept = per_poster.where(F.col("max_follower_count") >= kth)
-    rank = F.rank().over(Window.orderBy(F.desc("max_follower_count")))
-    return kept.select("poster_name", "max_follower_count", "posts", rank.cast("int").alias("rank"))
+    # At most k distinct values reach the threshold; rank those, then attach to
+    # every poster holding one, however many posters tie.
+    values = kept.groupBy("max_follower_count").agg(F.count(F.lit(1)).alias("__n"))
+    ahead = F.sum("__n").over(Window.orderBy(F.desc("max_follower_count"))
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = values.select("max_follower_count", (F.coalesce(ahead, F.lit(0)) + 1).cast("int").alias("rank"))
+    return kept.join(F.broadcast(ranks), "max_follower_count") \
+        .select("poster_name", "max_follower_count", "posts", "rank")
 
 
 def poster_activity_summary(pins: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ a retry, and the current table is, per key, the row of the highest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -50,9 +50,9 @@ def update_changelog(stream: DataFrame, path: str, checkpoint: str, once: bool =
 def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current keyed table: per key (NULL equal to NULL), the row of the latest batch."""
     log = spark.read.parquet(path)
-    latest = F.max("batch").over(Window.partitionBy(*keys))
-    return log.withColumn("__latest", latest).where(F.col("batch") == F.col("__latest")) \
-        .drop("__latest", "batch")
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = F.max_by(F.struct(*values), F.col("batch")).alias("__row")
+    return log.groupBy(*keys).agg(latest).select(*keys, "__row.*").select(*[c for c in log.columns if c != "batch"])
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

@@ -8,7 +8,6 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from conftest import as_bag
 from feedlens import schemas
