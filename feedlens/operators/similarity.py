@@ -1,7 +1,8 @@
 """Near-duplicate text detection: word shingles, MinHash signatures, LSH banding
 and exact Jaccard verification, all as Spark expressions and joins.
 
-Signatures are computed per row with array higher-order functions (no UDF).
+Signatures come from one row per (set, shingle) with seeded 64-bit hashes and a
+grouped minimum per hash, all in generated code (no UDF).
 Banding turns the signature into ``bands`` bucket keys per row; rows sharing a
 bucket become candidate pairs through an equi-join on (band, key), and every
 candidate is verified against its exact shingle sets, so each returned pair
@@ -11,33 +12,41 @@ pair of similarity s is a candidate with probability 1 - (1 - s^r)^b.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame, functions as F
 
+from feedlens.sources.lake import save_table
+
 # Unicode-aware white space, so words split as a reader would split them.
 _SPACE = r"(?U)\s+"
+_EDGES = r"(?U)^\s+|\s+$"
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words of the text, split on any white space."""
-    return F.filter(F.split(F.lower(text), _SPACE), lambda w: w != "")
+    """Lower-cased words of the text, split on any white space ([] for blank text)."""
+    trimmed = F.regexp_replace(F.lower(text), _EDGES, "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE))
 
 
-def shingles(tokens: Column, width: int = 3) -> Column:
-    """Distinct runs of ``width`` consecutive tokens (an empty array if there are fewer tokens).
+def shingle_sets(df: DataFrame, id_col: str, text_col: str, width: int = 3) -> DataFrame:
+    """``(id, sh)``: the sorted distinct runs of ``width`` consecutive words of each non-NULL text.
 
-    The shifted copies of the token array are zipped, so each run is built
-    from one pass over the array rather than re-slicing it per position.
+    Runs are built by Spark ML's n-gram transformer on the JVM; texts shorter
+    than ``width`` words get an empty array.
     """
-    shifted = [F.slice(tokens, k + 1, F.greatest(F.size(tokens) - k, F.lit(1))) for k in range(width)]
-    zipped = F.arrays_zip(*shifted)
-    runs = F.transform(F.slice(zipped, 1, F.greatest(F.size(tokens) - (width - 1), F.lit(1))),
-                       lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(width)]))
-    return F.when(F.size(tokens) >= width, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+    tokens = df.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
+    grams = NGram(n=width, inputCol="w", outputCol="g").transform(tokens)
+    return grams.select("id", F.array_sort(F.array_distinct("g")).alias("sh"))
+
+
+def _seeded_hash(seed: int):
+    # A one-argument lambda: transform() would pass the element index as a second argument.
+    return lambda s: F.xxhash64(s, F.lit(seed))
 
 
 def minhash(sets: Column, n: int, seed: int = 0) -> list[Column]:
     """``n`` MinHash values of a set of strings, one per seeded 64-bit hash."""
-    return [F.array_min(F.transform(sets, lambda s, j=j: F.xxhash64(s, F.lit(seed + j)))) for j in range(n)]
+    return [F.array_min(F.transform(sets, _seeded_hash(seed + j))) for j in range(n)]
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -45,22 +54,47 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def near_duplicate_pairs(df: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, width: int = 3,
-                         bands: int = 12, rows_per_band: int = 4, seed: int = 17) -> DataFrame:
+                         bands: int = 12, rows_per_band: int = 4, seed: int = 17,
+                         stage: str | None = None) -> DataFrame:
     """Pairs ``id_a < id_b`` whose texts' shingle sets have Jaccard similarity >= ``threshold``.
 
     Texts with fewer than ``width`` words have no shingles and are skipped.
+    Texts with identical shingle sets are collapsed first: LSH and
+    verification run once per distinct set, so copies of one text neither
+    multiply the candidates nor the verification work. Members of one set pair
+    with similarity 1.0, and a verified pair of sets pairs all their members.
+    With ``stage`` (a folder) the shingle sets are stored there once and read
+    back, since several branches of the plan use them.
     """
-    tokens = df.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
-    docs = tokens.select("id", shingles(F.col("w"), width).alias("sh")).where(F.size("sh") > 0)
-    sig = minhash(F.col("sh"), bands * rows_per_band, seed)
-    keys = [F.xxhash64(F.lit(b), *sig[b * rows_per_band:(b + 1) * rows_per_band]) for b in range(bands)]
-    buckets = docs.select("id", F.posexplode(F.array(*keys)).alias("band", "key"))
+    docs = shingle_sets(df, id_col, text_col, width).where(F.size("sh") > 0) \
+        .withColumn("set", F.sha2(F.concat_ws("\n", "sh"), 256))
+    if stage:
+        docs = save_table(docs, f"{stage.rstrip('/')}/shingle_sets")
+    members = docs.select("set", "id")
+    sets = docs.groupBy("set").agg(F.any_value("sh").alias("sh"))
+
+    # Signatures: one row per (set, shingle), seeded hashes in generated code,
+    # then a grouped minimum per hash with map-side partial aggregation.
+    n = bands * rows_per_band
+    per_shingle = sets.select("set", F.explode("sh").alias("s"))
+    sig = per_shingle.groupBy("set").agg(*[F.min(F.xxhash64("s", F.lit(seed + j))).alias(f"m{j}") for j in range(n)])
+    keys = [F.xxhash64(F.lit(b), *[F.col(f"m{j}") for j in range(b * rows_per_band, (b + 1) * rows_per_band)])
+            for b in range(bands)]
+    buckets = sig.select("set", F.posexplode(F.array(*keys)).alias("band", "key"))
     a, b = buckets.alias("a"), buckets.alias("b")
     candidates = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                        & (F.col("a.id") < F.col("b.id"))) \
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
-    left = docs.select(F.col("id").alias("id_a"), F.col("sh").alias("sh_a"))
-    right = docs.select(F.col("id").alias("id_b"), F.col("sh").alias("sh_b"))
-    scored = candidates.join(left, "id_a").join(right, "id_b") \
-        .select("id_a", "id_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+                        & (F.col("a.set") < F.col("b.set"))) \
+        .select(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b")).distinct()
+    left = sets.select(F.col("set").alias("set_a"), F.col("sh").alias("sh_a"))
+    right = sets.select(F.col("set").alias("set_b"), F.col("sh").alias("sh_b"))
+    similar = candidates.join(left, "set_a").join(right, "set_b") \
+        .select("set_a", "set_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity")) \
+        .where(F.col("similarity") >= threshold)
+
+    ma = members.select(F.col("set").alias("set_a"), F.col("id").alias("x"))
+    mb = members.select(F.col("set").alias("set_b"), F.col("id").alias("y"))
+    across = similar.join(ma, "set_a").join(mb, "set_b").select(
+        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
+    same = ma.join(mb, (F.col("set_a") == F.col("set_b")) & (F.col("x") < F.col("y"))) \
+        .select(F.col("x").alias("id_a"), F.col("y").alias("id_b"), F.lit(1.0).alias("similarity"))
+    return across.unionByName(same)

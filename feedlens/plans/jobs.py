@@ -253,7 +253,8 @@ def near_duplicate_descriptions(spark: SparkSession, root: str, threshold: float
     """Pairs of source pins whose descriptions are near copies (3-word shingle Jaccard >= threshold)."""
     from feedlens.operators.similarity import near_duplicate_pairs
     pins = _sources(spark, root)["pin"]
-    pairs = near_duplicate_pairs(pins, "index", "description", threshold)
+    pairs = near_duplicate_pairs(pins, "index", "description", threshold,
+                                 stage=run_folder(spark, "near_duplicate_descriptions"))
     return pairs.select(F.col("id_a").alias("index_a"), F.col("id_b").alias("index_b"), "similarity")
 
 
