@@ -23,8 +23,8 @@ _EDGES = r"(?U)^\s+|\s+$"
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words of the text, split on any white space ([] for blank text)."""
-    trimmed = F.regexp_replace(F.lower(text), _EDGES, "")
+    """Lower-cased words of the text, split on any white space ([] for blank or NULL text)."""
+    trimmed = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _EDGES, "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE))
 
 
