@@ -137,6 +137,11 @@ invalid_coordinates = _job("invalid_coordinates", quality.invalid_coordinates, (
 unparseable_timestamps = _job("unparseable_timestamps", quality.unparseable_timestamps, ("geo_feed", "user_feed"),
                               write=False)
 poster_name_variants = _job("poster_name_variants", quality.poster_name_variants, ("pin",), write=False)
+country_name_variants = _job("country_name_variants", quality.country_name_variants, ("geo",), write=False)
+category_name_variants = _job("category_name_variants", quality.category_name_variants, ("pin",), write=False)
+category_counts_by_country_folded = _job(
+    "category_counts_by_country_folded", reports.category_counts_by_country_folded, ("pin", "geo"),
+    [("country_key", "desc"), ("category_count", "desc")])
 
 # Analytics.
 posts_per_country_month = _job("posts_per_country_month", analytics.posts_per_country_month, ("pin", "geo"),

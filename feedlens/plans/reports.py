@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from feedlens.functions import age_group
+from feedlens.functions import age_group, poster_key
 from feedlens.operators.aggregates import exact_median, top_n_per_group
 from feedlens.operators.joins import left_join
 
@@ -109,3 +109,16 @@ DAILY_REPORTS = {
     "median_followers_by_join_year": (median_followers_by_join_year, ("pin", "user")),
     "median_followers_by_age_group_joined": (median_followers_by_age_group_joined, ("pin", "user")),
 }
+
+
+def category_counts_by_country_folded(pins: DataFrame, geo: DataFrame) -> DataFrame:
+    """Posts per country and category with spellings folded (case and white space ignored).
+
+    Same joined rows as :func:`category_counts_by_country`; the keys are the
+    folded names, so upper-case countries and recased categories count together.
+    """
+    joined = pins_with_geo(pins, geo)
+    counts = joined.groupBy(poster_key(F.col("country")).alias("country_key"),
+                            poster_key(F.col("category")).alias("category_key")) \
+        .agg(F.count(F.lit(1)).alias("category_count"))
+    return counts.orderBy(F.desc_nulls_last("country_key"), F.desc_nulls_last("category_count"))
