@@ -21,20 +21,21 @@ from feedlens.workspace import run_folder, use_utc
 CLEAN_SCHEMAS = {"pin": schemas.CLEAN_PIN, "geo": schemas.CLEAN_GEO, "user": schemas.CLEAN_USER}
 
 
-def _open(spark: SparkSession, root: str, job: str):
+def _open(spark: SparkSession, root: str, job: str, start=None):
     use_utc(spark)
     folder = run_folder(spark, job)
-    return read_keyed_stream(spark, stream_glob(root, "stream_records")), folder
+    return read_keyed_stream(spark, stream_glob(root, "stream_records"), start=start), folder
 
 
 def _ingest(entity: str, job: str):
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        records, folder = _open(spark, root, job)
+    def run(spark: SparkSession, root: str, start=None) -> DataFrame:
+        records, folder = _open(spark, root, job, start)
         layout = IngestLayout(f"{folder}/tables", f"{folder}/checkpoints")
         run_to_end(start_entity_ingest(records, entity, layout))
         return read_table(spark, layout.table(entity), CLEAN_SCHEMAS[entity])
     run.__name__ = job
-    run.__doc__ = f"Stream {entity} records into the {entity} table with a lasting checkpoint."
+    run.__doc__ = (f"Stream {entity} records into the {entity} table with a lasting checkpoint; "
+                   "``start`` skips records that arrived before it.")
     return run
 
 
