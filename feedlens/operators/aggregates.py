@@ -27,9 +27,10 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> Data
     upper = F.floor(F.col("__n") / 2) + 1
 
     def at(rank: Column) -> Column:
-        return F.max(F.when(v.isNotNull() & (F.col("__lo") <= rank) & (rank <= F.col("__hi")), v))
+        picked = F.when(v.isNotNull() & (F.col("__lo") <= rank) & (rank <= F.col("__hi")), v)
+        return F.max(picked).cast("double")  # widened first: two large values must not overflow
 
-    return ranked.groupBy(*keys).agg(((at(lower) + at(upper)) / 2).cast("double").alias(alias))
+    return ranked.groupBy(*keys).agg(((at(lower) + at(upper)) / 2).alias(alias))
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: Column, n: int = 1,

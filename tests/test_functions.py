@@ -90,3 +90,12 @@ def test_split_tags_and_poster_key(spark):
     rows = df.select(split_tags(F.col("t")), poster_key(F.col("n"))).collect()
     assert rows[0][0] == ["a", "b", "a"] and rows[0][1] == "maple lantern studio"
     assert rows[1][0] == [] and rows[1][1] is None
+
+
+def test_exact_median_of_large_and_null_values(spark):
+    from feedlens.operators.aggregates import exact_median
+    rows = [("a", 2147483647), ("a", 2147483646), ("b", None), ("c", 1), ("c", 2), ("c", 2), ("c", 9),
+            ("d", 5), (None, 3), (None, 4)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
+    assert got == {"a": 2147483646.5, "b": None, "c": 2.0, "d": 5.0, None: 3.5}
