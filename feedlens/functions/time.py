@@ -14,10 +14,10 @@ def parse_iso_timestamp(c: Column, zone: str = "UTC") -> Column:
     the result does not depend on the session time zone.
     """
     part = [F.regexp_extract(c, ISO_TIMESTAMP, i) for i in range(1, 7)]
-    clock_ok = (part[3].cast("int") < 24) & (part[4].cast("int") < 60) & (F.substring(part[5], 1, 2).cast("int") < 60)
+    clock_ok = (part[3].try_cast("int") < 24) & (part[4].try_cast("int") < 60) & (F.substring(part[5], 1, 2).try_cast("int") < 60)
     ts = F.try_make_timestamp(
-        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-        part[3].cast("int"), part[4].cast("int"), part[5].cast("decimal(16,6)"), F.lit(zone))
+        part[0].try_cast("int"), part[1].try_cast("int"), part[2].try_cast("int"),
+        part[3].try_cast("int"), part[4].try_cast("int"), part[5].try_cast("decimal(16,6)"), F.lit(zone))
     return F.when(c.rlike(ISO_TIMESTAMP) & clock_ok, ts)
 
 
