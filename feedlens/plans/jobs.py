@@ -273,16 +273,16 @@ def geo_location_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFra
 def category_text_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Categories predicted from text for clean pins whose category is missing.
 
-    The model trains on the pins that have a category; its held-out accuracy
-    is reported on every row so the labels can be judged.
+    The model trains on most pins that have a category; its accuracy on the
+    held-out rest is reported on every row so the labels can be judged.
     """
     from feedlens.operators.learning import (category_label, holdout_split, predict_categories,
                                              train_category_model)
     (pins,) = _inputs(spark, root, ("pin",))
     labelled = pins.where(F.col("category").isNotNull())
     train, test = holdout_split(labelled)
-    scored = predict_categories(train_category_model(train), test, keep=("category",))
+    model = train_category_model(train)
+    scored = predict_categories(model, test, keep=("category",))
     accuracy = scored.agg(F.avg((F.col("predicted_category") == category_label(F.col("category"))).cast("double")))
-    model = train_category_model(labelled)
     missing = pins.where(F.col("category").isNull())
     return predict_categories(model, missing).withColumn("holdout_accuracy", accuracy.scalar())
