@@ -8,6 +8,7 @@ under the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import schemas
@@ -52,11 +53,23 @@ def stream_demux_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(layout.table("rejects"))
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema, read) -> DataFrame:
+    """What a sink stored, or an empty table of its schema when no micro-batch ran."""
+    try:
+        return read(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _changelog_job(job: str, build, keys):
     def run(spark: SparkSession, root: str) -> DataFrame:
         records, folder = _open(spark, root, job)
-        run_to_end(update_changelog(build(records), f"{folder}/log", f"{folder}/checkpoint"))
-        return read_changelog(spark, f"{folder}/log", keys)
+        result = build(records)
+        run_to_end(update_changelog(result, f"{folder}/log", f"{folder}/checkpoint"))
+        return _stored_or_empty(spark, f"{folder}/log", result.schema,
+                                lambda p: read_changelog(spark, p, keys))
     run.__name__ = job
     run.__doc__ = (build.__doc__ or job).strip().splitlines()[0]
     return run
@@ -73,8 +86,9 @@ stream_running_category_counts = _changelog_job("stream_running_category_counts"
 def _append_job(job: str, build):
     def run(spark: SparkSession, root: str) -> DataFrame:
         records, folder = _open(spark, root, job)
-        run_to_end(append_to_table(build(records), f"{folder}/table", f"{folder}/checkpoint"))
-        return spark.read.parquet(f"{folder}/table")
+        result = build(records)
+        run_to_end(append_to_table(result, f"{folder}/table", f"{folder}/checkpoint"))
+        return _stored_or_empty(spark, f"{folder}/table", result.schema, spark.read.parquet)
     run.__name__ = job
     run.__doc__ = (build.__doc__ or job).strip().splitlines()[0]
     return run
