@@ -5,32 +5,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
+def _null_safe(keys: list[str], left: str, right: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
     """Exact median of ``value`` per group, NULLs skipped; mean of the middle pair for even counts.
 
-    Rows are first counted per (group, value) with map-side partial
-    aggregation, so only distinct values travel through the shuffle and a hot
-    group costs no more than its number of distinct values. Running totals
-    over those counts locate the middle rank(s). A group whose values are all
-    NULL still gets a row, with a NULL median.
+    No task ever holds a whole group:
+
+    1. rows are counted per (group, value) with map-side partial aggregation,
+       so only distinct pairs travel through the shuffle;
+    2. values are cut into ordered slices by magnitude (see
+       :func:`feedlens.operators.ordered.magnitude_slice`), and per (group,
+       slice) totals -- one small row each -- locate the slice(s) holding the
+       middle rank(s) of every group;
+    3. only those slices are ordered, each in its own task, to read off the
+       values at the middle ranks.
+
+    A group whose values are all NULL still gets a row, with a NULL median.
     """
+    from feedlens.operators.ordered import magnitude_slice
+
     v = F.col(value)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    counted = F.when(v.isNotNull(), F.col("__c")).otherwise(F.lit(0))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts
-              .withColumn("__hi", F.sum(counted).over(running))
-              .withColumn("__n", F.sum(counted).over(by_group))
-              .withColumn("__lo", F.col("__hi") - counted + 1))
-    lower = F.floor((F.col("__n") + 1) / 2)
-    upper = F.floor(F.col("__n") / 2) + 1
-
-    def at(rank: Column) -> Column:
-        picked = F.when(v.isNotNull() & (F.col("__lo") <= rank) & (rank <= F.col("__hi")), v)
+    groups = counts.groupBy(*keys).agg(F.sum(F.when(v.isNotNull(), F.col("__c")).otherwise(0)).alias("__n")) \
+        .withColumn("__lower", F.floor((F.col("__n") + 1) / 2)).withColumn("__upper", F.floor(F.col("__n") / 2) + 1)
+    cut = counts.where(v.isNotNull()).withColumn("__slice", magnitude_slice(v))
+    per_slice = cut.groupBy(*keys, "__slice").agg(F.sum("__c").alias("__sc"))
+    upto = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = per_slice.withColumn("__shi", F.sum("__sc").over(upto)).withColumn("__slo", F.col("__shi") - F.col("__sc") + 1)
+    return _median_from_slices(cut, spans, groups, keys, value, alias)
+
+
+def _median_from_slices(cut: DataFrame, spans: DataFrame, groups: DataFrame, keys: list[str], value: str,
+                        alias: str) -> DataFrame:
+    v = F.col(value)
+    g, s_ = groups.alias("g"), spans.alias("s")
+    located = s_.join(g, _null_safe(keys, "s", "g")).select(
+        *[F.col(f"s.{k}").alias(k) for k in keys], "__slice", "__slo", "__shi", "__lower", "__upper")
+
+    def holds(rank: str) -> Column:
+        return (F.col("__slo") <= F.col(rank)) & (F.col(rank) <= F.col("__shi"))
+
+    # At most two slices per group hold a middle rank; a small table.
+    wanted = located.where(holds("__lower") | holds("__upper")).alias("w")
+    inside = cut.alias("c").join(wanted, _null_safe(keys, "c", "w") & (F.col("c.__slice") == F.col("w.__slice"))) \
+        .select(*[F.col(f"c.{k}").alias(k) for k in keys], F.col("c.__slice").alias("__slice"), v, "__c",
+                "__slo", "__lower", "__upper")
+    running = Window.partitionBy(*keys, "__slice").orderBy(value) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("__hi", F.col("__slo") - 1 + F.sum("__c").over(running)) \
+        .withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
+
+    def at(rank: str) -> Column:
+        picked = F.when((F.col("__lo") <= F.col(rank)) & (F.col(rank) <= F.col("__hi")), v)
         return F.max(picked).cast("double")  # widened first: two large values must not overflow
 
-    return ranked.groupBy(*keys).agg(((at(lower) + at(upper)) / 2).alias(alias))
+    picks = ranked.groupBy(*keys).agg(((at("__lower") + at("__upper")) / 2).alias(alias)).alias("k")
+    out = groups.alias("g").join(picks, _null_safe(keys, "g", "k"), "left")
+    return out.select(*[F.col(f"g.{k}").alias(k) for k in keys], F.col(f"k.{alias}").alias(alias))
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: Column, n: int = 1,

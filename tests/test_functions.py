@@ -99,3 +99,28 @@ def test_exact_median_of_large_and_null_values(spark):
     df = spark.createDataFrame(rows, "g string, v int")
     got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
     assert got == {"a": 2147483646.5, "b": None, "c": 2.0, "d": 5.0, None: 3.5}
+
+
+def test_magnitude_slices_are_ordered(spark):
+    from feedlens.operators.ordered import magnitude_slice
+    values = [-2**31, -1000001, -1000000, -3, -1, -0.5, 0, 0.25, 1, 2, 3, 7, 8, 1023, 1024, 1025, 999999, 1000000,
+              2**31 - 1, 1e15]
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = [r[0] for r in df.select(magnitude_slice(F.col("v"))).collect()]
+    assert got == sorted(got)
+
+
+def test_exact_median_against_brute_force(spark):
+    import random
+    import statistics
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, rnd.randint(-5000, 5000), rnd.randint(0, 2**31 - 1)]))
+            for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    from feedlens.operators.aggregates import exact_median
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        want[g] = float(statistics.median(vals)) if vals else None
+    assert got == want
