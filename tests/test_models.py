@@ -91,3 +91,21 @@ def test_minhash_values_differ_per_seed(spark):
     df = spark.createDataFrame([(["a b c", "b c d", "c d e", "d e f"],)], "sh array<string>")
     values = df.select(F.array(*minhash(F.col("sh"), 16)).alias("m")).first()["m"]
     assert len(set(values)) > 8
+
+
+def test_daily_run_from_landed_topics_matches_tables(spark, medium):
+    import tempfile
+    from conftest import as_bag
+    from feedlens.plans.daily import read_feed_tables, read_landed_topics, run_daily_reports
+    from feedlens.sources.topics import land_topic, topic_name
+    lake = tempfile.mkdtemp(prefix="feedlens-lake-")
+    tables = read_feed_tables(spark, medium)
+    for entity, feed in tables.items():
+        land_topic(feed, lake, topic_name("feed", entity))
+    from_topics = run_daily_reports(spark, read_landed_topics(spark, lake), f"{lake}/out_topics")
+    from_tables = run_daily_reports(spark, tables, f"{lake}/out_tables")
+    assert as_bag(from_topics.collect()) == as_bag(from_tables.collect())
+    for name in ("category_counts_by_country", "median_followers_by_age_group", "users_joined_by_year"):
+        a = spark.read.parquet(f"{lake}/out_topics/{name}.parquet").collect()
+        b = spark.read.parquet(f"{lake}/out_tables/{name}.parquet").collect()
+        assert as_bag(a) == as_bag(b)
