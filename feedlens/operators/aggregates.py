@@ -32,27 +32,22 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> Data
 
     v = F.col(value)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    groups = counts.groupBy(*keys).agg(F.sum(F.when(v.isNotNull(), F.col("__c")).otherwise(0)).alias("__n")) \
-        .withColumn("__lower", F.floor((F.col("__n") + 1) / 2)).withColumn("__upper", F.floor(F.col("__n") / 2) + 1)
     cut = counts.where(v.isNotNull()).withColumn("__slice", magnitude_slice(v))
     per_slice = cut.groupBy(*keys, "__slice").agg(F.sum("__c").alias("__sc"))
+    # One window pass over the small per-slice table: running totals, group size, middle ranks.
     upto = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = per_slice.withColumn("__shi", F.sum("__sc").over(upto)).withColumn("__slo", F.col("__shi") - F.col("__sc") + 1)
-    return _median_from_slices(cut, spans, groups, keys, value, alias)
-
-
-def _median_from_slices(cut: DataFrame, spans: DataFrame, groups: DataFrame, keys: list[str], value: str,
-                        alias: str) -> DataFrame:
-    v = F.col(value)
-    g, s_ = groups.alias("g"), spans.alias("s")
-    located = s_.join(g, _null_safe(keys, "s", "g")).select(
-        *[F.col(f"s.{k}").alias(k) for k in keys], "__slice", "__slo", "__shi", "__lower", "__upper")
+    spans = per_slice.withColumn("__shi", F.sum("__sc").over(upto)) \
+        .withColumn("__n", F.sum("__sc").over(Window.partitionBy(*keys))) \
+        .withColumn("__slo", F.col("__shi") - F.col("__sc") + 1) \
+        .withColumn("__lower", F.floor((F.col("__n") + 1) / 2)) \
+        .withColumn("__upper", F.floor(F.col("__n") / 2) + 1)
 
     def holds(rank: str) -> Column:
         return (F.col("__slo") <= F.col(rank)) & (F.col(rank) <= F.col("__shi"))
 
-    # At most two slices per group hold a middle rank; a small table.
-    wanted = located.where(holds("__lower") | holds("__upper")).alias("w")
+    # At most two slices per group hold a middle rank: a small table.
+    wanted = spans.where(holds("__lower") | holds("__upper")) \
+        .select(*keys, "__slice", "__slo", "__lower", "__upper").alias("w")
     inside = cut.alias("c").join(wanted, _null_safe(keys, "c", "w") & (F.col("c.__slice") == F.col("w.__slice"))) \
         .select(*[F.col(f"c.{k}").alias(k) for k in keys], F.col("c.__slice").alias("__slice"), v, "__c",
                 "__slo", "__lower", "__upper")
@@ -66,7 +61,9 @@ def _median_from_slices(cut: DataFrame, spans: DataFrame, groups: DataFrame, key
         return F.max(picked).cast("double")  # widened first: two large values must not overflow
 
     picks = ranked.groupBy(*keys).agg(((at("__lower") + at("__upper")) / 2).alias(alias)).alias("k")
-    out = groups.alias("g").join(picks, _null_safe(keys, "g", "k"), "left")
+    # Every group appears, also one whose values are all NULL.
+    groups = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__g")).alias("g")
+    out = groups.join(picks, _null_safe(keys, "g", "k"), "left")
     return out.select(*[F.col(f"g.{k}").alias(k) for k in keys], F.col(f"k.{alias}").alias(alias))
 
 
