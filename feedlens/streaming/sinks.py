@@ -13,21 +13,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _trigger(writer, once: bool):
-    return writer.trigger(availableNow=True) if once else writer
+def _trigger(writer, once: bool, every: str | None = None):
+    """Run until the available input is consumed (``once``), or every ``every`` (e.g. "1 minute")."""
+    if once:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=every) if every else writer
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                    once: bool = True, fmt: str = "parquet") -> StreamingQuery:
+                    once: bool = True, fmt: str = "parquet", every: str | None = None,
+                    merge_schema: bool = True) -> StreamingQuery:
     """Append a stream to the table at ``path``, with its own lasting checkpoint.
 
     The checkpoint is never cleared here, so a restart continues after the
-    last committed batch: nothing is lost or written twice.
+    last committed batch: nothing is lost or written twice. ``merge_schema``
+    lets table formats that support it (such as Delta) take added columns.
     """
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    if merge_schema:
+        writer = writer.option("mergeSchema", "true")
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, once).start(path)
+    return _trigger(writer, once, every).start(path)
 
 
 def changelog_writer(path: str):
@@ -38,13 +45,13 @@ def changelog_writer(path: str):
 
 
 def update_changelog(stream: DataFrame, path: str, checkpoint: str, once: bool = True,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, every: str | None = None) -> StreamingQuery:
     """Run a keyed stateful stream in update mode into a change log at ``path``."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(changelog_writer(path))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, once).start()
+    return _trigger(writer, once, every).start()
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
