@@ -3,7 +3,9 @@ produce and store all eight reports from the stored clean tables.
 
 Storing the clean tables first means the JSON parsing and cleaning run once
 per day rather than once per report, and every report starts from columnar,
-already-typed data. Each table is written whole under the run's folder, so a
+already-typed data. Likewise the two joins (pins with locations, pins with
+users) are computed once and stored, instead of once per report: two large
+shuffles a day rather than seven. Each table is written whole under the run's folder, so a
 re-run of the same day replaces it instead of appending twice.
 """
 
@@ -12,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.operators.cleaning import CLEANERS
-from feedlens.plans.reports import DAILY_REPORTS
+from feedlens.plans.reports import (DAILY_REPORTS, PIN_GEO_COLUMNS, PIN_USER_COLUMNS, pins_with_geo,
+                                    pins_with_users)
 from feedlens.sources.lake import read_feed, save_table, table_path
 from feedlens.sources.topics import read_topic, topic_name
 from feedlens import schemas
@@ -26,9 +29,17 @@ def run_daily_reports(spark: SparkSession, raw: dict[str, DataFrame], out: str)
     """
     use_utc(spark)
     clean = {e: save_table(CLEANERS[e](raw[e]), table_path(out, f"clean_{e}")) for e in ("pin", "geo", "user")}
+    # Each join is computed once and stored; all reports aggregate the stored joins.
+    joined = {
+        "pin_geo": save_table(pins_with_geo(clean["pin"], clean["geo"], *PIN_GEO_COLUMNS),
+                              table_path(out, "pins_with_geo")),
+        "pin_user": save_table(pins_with_users(clean["pin"], clean["user"], *PIN_USER_COLUMNS),
+                               table_path(out, "pins_with_users")),
+        "user": clean["user"],
+    }
     written = [(f"clean_{e}", "clean", df) for e, df in clean.items()]
-    for name, (build, needs) in DAILY_REPORTS.items():
-        written.append((name, "report", save_table(build(*[clean[n] for n in needs]), table_path(out, name))))
+    for name, (_, _, aggregate, source) in DAILY_REPORTS.items():
+        written.append((name, "report", save_table(aggregate(joined[source]), table_path(out, name))))
     summary = None
     for name, kind, df in written:
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -1,9 +1,12 @@
 """The eight daily reports, and close variants, over the clean tables.
 
-Every report takes clean DataFrames and returns a DataFrame; nothing is
-collected. Joins are left joins on ``ind`` with bag semantics (see
-:mod:`feedlens.operators.joins`). Sorting is applied last, to the aggregated
-result only, so the global sort never touches raw rows.
+Each report is an aggregation over one of two joined tables -- clean pins
+left-joined to clean locations, or to clean users, on ``ind`` with bag
+semantics (see :mod:`feedlens.operators.joins`) -- or over the users alone.
+The functions taking clean tables build the join with just the columns the
+report needs; the daily run builds each join once, stores it, and feeds every
+report from it (see :mod:`feedlens.plans.daily`). Sorting is applied last,
+to the aggregated result only, so a global sort never touches raw rows.
 """
 
 from __future__ import annotations
@@ -17,6 +20,10 @@ from feedlens.operators.joins import left_join
 POST_YEARS = (2018, 2022)
 JOIN_YEARS = (2015, 2020)
 
+# Columns of the joined tables that the daily reports read.
+PIN_GEO_COLUMNS = (("category", "poster_name", "follower_count"), ("country", "timestamp"))
+PIN_USER_COLUMNS = (("category", "follower_count"), ("age", "date_joined"))
+
 
 def pins_with_geo(pins: DataFrame, geo: DataFrame, pin_cols=("category",), geo_cols=("country",)) -> DataFrame:
     """Clean pins left-joined to clean locations, carrying only the named columns."""
@@ -28,18 +35,60 @@ def pins_with_users(pins: DataFrame, users: DataFrame, pin_cols=("category",), u
     return left_join(pins.select("ind", *pin_cols), users.select("ind", *user_cols))
 
 
+def _count(alias: str):
+    return F.count(F.lit(1)).alias(alias)
+
+
+# Aggregations over the joined tables.
+def country_counts_of(joined: DataFrame) -> DataFrame:
+    counts = joined.groupBy("country", "category").agg(_count("category_count"))
+    return counts.orderBy(F.desc_nulls_last("country"), F.desc_nulls_last("category_count"))
+
+
+def year_counts_of(joined: DataFrame, years=POST_YEARS) -> DataFrame:
+    dated = joined.withColumn("post_year", F.year("timestamp"))
+    counts = dated.where(F.col("post_year").between(*years)).groupBy("post_year", "category") \
+        .agg(_count("category_count"))
+    return counts.orderBy(F.desc_nulls_last("post_year"), F.desc_nulls_last("category_count"))
+
+
+def follower_sums_of(joined: DataFrame, fill: int | None = None) -> DataFrame:
+    value = F.col("follower_count") if fill is None else F.coalesce("follower_count", F.lit(fill))
+    sums = joined.groupBy("country", "poster_name").agg(F.sum(value).cast("bigint").alias("follower_count"))
+    return sums.orderBy(F.desc_nulls_last("follower_count"))
+
+
+def age_group_counts_of(joined: DataFrame) -> DataFrame:
+    banded = joined.withColumn("age_group", age_group(F.col("age")))
+    counts = banded.groupBy("category", "age_group").agg(_count("category_count"))
+    return counts.orderBy(F.desc_nulls_last("age_group"), F.desc_nulls_last("category_count"))
+
+
+def age_group_medians_of(joined: DataFrame) -> DataFrame:
+    banded = joined.withColumn("age_group", age_group(F.col("age")))
+    return exact_median(banded, ["age_group"], "follower_count", "median_follower_count").orderBy("age_group")
+
+
+def join_year_medians_of(joined: DataFrame, years=JOIN_YEARS) -> DataFrame:
+    dated = joined.withColumn("date_joined", F.year("date_joined"))
+    return exact_median(dated.where(F.col("date_joined").between(*years)), ["date_joined"], "follower_count",
+                        "median_follower_count")
+
+
+def joined_age_group_medians_of(joined: DataFrame, years=JOIN_YEARS) -> DataFrame:
+    kept = joined.where(F.year("date_joined").between(*years)).withColumn("age_group", age_group(F.col("age")))
+    return exact_median(kept, ["age_group"], "follower_count", "median_follower_count")
+
+
+# Reports over the clean tables.
 def category_counts_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Posts per (country, category); country then count, both descending, NULLs last."""
-    counts = pins_with_geo(pins, geo).groupBy("country", "category").agg(F.count(F.lit(1)).alias("category_count"))
-    return counts.orderBy(F.desc_nulls_last("country"), F.desc_nulls_last("category_count"))
+    return country_counts_of(pins_with_geo(pins, geo))
 
 
 def category_counts_by_year(pins: DataFrame, geo: DataFrame, years=POST_YEARS) -> DataFrame:
     """Posts per (post year, category) for years in ``years`` (both ends included)."""
-    joined = pins_with_geo(pins, geo, geo_cols=("timestamp",)).withColumn("post_year", F.year("timestamp"))
-    counts = (joined.where(F.col("post_year").between(*years))
-              .groupBy("post_year", "category").agg(F.count(F.lit(1)).alias("category_count")))
-    return counts.orderBy(F.desc_nulls_last("post_year"), F.desc_nulls_last("category_count"))
+    return year_counts_of(pins_with_geo(pins, geo, geo_cols=("timestamp",)), years)
 
 
 def followers_by_country_poster(pins: DataFrame, geo: DataFrame, fill: int | None = None) -> DataFrame:
@@ -48,47 +97,36 @@ def followers_by_country_poster(pins: DataFrame, geo: DataFrame, fill: int | Non
     A poster's count is added once per post and per matching location. With
     ``fill`` set, missing counts add ``fill`` instead of being skipped.
     """
-    joined = pins_with_geo(pins, geo, ("poster_name", "follower_count"))
-    value = F.col("follower_count") if fill is None else F.coalesce("follower_count", F.lit(fill))
-    sums = joined.groupBy("country", "poster_name").agg(F.sum(value).cast("bigint").alias("follower_count"))
-    return sums.orderBy(F.desc_nulls_last("follower_count"))
+    return follower_sums_of(pins_with_geo(pins, geo, ("poster_name", "follower_count")), fill)
 
 
 def category_counts_by_age_group(pins: DataFrame, users: DataFrame) -> DataFrame:
     """Posts per (category, age group); group label then count, both descending."""
-    joined = pins_with_users(pins, users).withColumn("age_group", age_group(F.col("age")))
-    counts = joined.groupBy("category", "age_group").agg(F.count(F.lit(1)).alias("category_count"))
-    return counts.select("category", "age_group", "category_count") \
-        .orderBy(F.desc_nulls_last("age_group"), F.desc_nulls_last("category_count"))
+    return age_group_counts_of(pins_with_users(pins, users))
 
 
 def median_followers_by_age_group(pins: DataFrame, users: DataFrame) -> DataFrame:
     """Exact median follower count per age group, ascending by label."""
-    joined = pins_with_users(pins, users, ("follower_count",)).withColumn("age_group", age_group(F.col("age")))
-    return exact_median(joined, ["age_group"], "follower_count", "median_follower_count").orderBy("age_group")
+    return age_group_medians_of(pins_with_users(pins, users, ("follower_count",)))
 
 
 def users_joined_by_year(users: DataFrame, years=JOIN_YEARS) -> DataFrame:
     """User rows per join year within ``years``, ascending."""
     by_year = users.select(F.year("date_joined").alias("date_joined"))
-    counts = by_year.where(F.col("date_joined").between(*years)) \
-        .groupBy("date_joined").agg(F.count(F.lit(1)).alias("number_users_joined"))
+    counts = by_year.where(F.col("date_joined").between(*years)).groupBy("date_joined") \
+        .agg(_count("number_users_joined"))
     return counts.orderBy("date_joined")
 
 
 def median_followers_by_join_year(pins: DataFrame, users: DataFrame, years=JOIN_YEARS) -> DataFrame:
     """Exact median follower count per poster join year within ``years``."""
-    joined = pins_with_users(pins, users, ("follower_count",), ("date_joined",)) \
-        .withColumn("date_joined", F.year("date_joined"))
-    kept = joined.where(F.col("date_joined").between(*years))
-    return exact_median(kept, ["date_joined"], "follower_count", "median_follower_count")
+    return join_year_medians_of(pins_with_users(pins, users, ("follower_count",), ("date_joined",)), years)
 
 
 def median_followers_by_age_group_joined(pins: DataFrame, users: DataFrame, years=JOIN_YEARS) -> DataFrame:
     """Exact median follower count per age group, for posters who joined within ``years``."""
-    joined = pins_with_users(pins, users, ("follower_count",), ("age", "date_joined"))
-    kept = joined.where(F.year("date_joined").between(*years)).withColumn("age_group", age_group(F.col("age")))
-    return exact_median(kept, ["age_group"], "follower_count", "median_follower_count")
+    return joined_age_group_medians_of(
+        pins_with_users(pins, users, ("follower_count",), ("age", "date_joined")), years)
 
 
 def top_category_by_country(pins: DataFrame, geo: DataFrame, n: int = 1) -> DataFrame:
@@ -99,18 +137,6 @@ def top_category_by_country(pins: DataFrame, geo: DataFrame, n: int = 1) -> Data
         .select("country", "category", "category_count")
 
 
-DAILY_REPORTS = {
-    "category_counts_by_country": (category_counts_by_country, ("pin", "geo")),
-    "category_counts_by_year": (category_counts_by_year, ("pin", "geo")),
-    "followers_by_country_poster": (followers_by_country_poster, ("pin", "geo")),
-    "category_counts_by_age_group": (category_counts_by_age_group, ("pin", "user")),
-    "median_followers_by_age_group": (median_followers_by_age_group, ("pin", "user")),
-    "users_joined_by_year": (users_joined_by_year, ("user",)),
-    "median_followers_by_join_year": (median_followers_by_join_year, ("pin", "user")),
-    "median_followers_by_age_group_joined": (median_followers_by_age_group_joined, ("pin", "user")),
-}
-
-
 def category_counts_by_country_folded(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Posts per country and category with spellings folded (case and white space ignored).
 
@@ -119,6 +145,22 @@ def category_counts_by_country_folded(pins: DataFrame, geo: DataFrame) -> DataFr
     """
     joined = pins_with_geo(pins, geo)
     counts = joined.groupBy(poster_key(F.col("country")).alias("country_key"),
-                            poster_key(F.col("category")).alias("category_key")) \
-        .agg(F.count(F.lit(1)).alias("category_count"))
+                            poster_key(F.col("category")).alias("category_key")).agg(_count("category_count"))
     return counts.orderBy(F.desc_nulls_last("country_key"), F.desc_nulls_last("category_count"))
+
+
+# The daily reports: name -> (report over clean tables, clean inputs, aggregation, joined input).
+DAILY_REPORTS = {
+    "category_counts_by_country": (category_counts_by_country, ("pin", "geo"), country_counts_of, "pin_geo"),
+    "category_counts_by_year": (category_counts_by_year, ("pin", "geo"), year_counts_of, "pin_geo"),
+    "followers_by_country_poster": (followers_by_country_poster, ("pin", "geo"), follower_sums_of, "pin_geo"),
+    "category_counts_by_age_group": (category_counts_by_age_group, ("pin", "user"), age_group_counts_of,
+                                     "pin_user"),
+    "median_followers_by_age_group": (median_followers_by_age_group, ("pin", "user"), age_group_medians_of,
+                                      "pin_user"),
+    "users_joined_by_year": (users_joined_by_year, ("user",), users_joined_by_year, "user"),
+    "median_followers_by_join_year": (median_followers_by_join_year, ("pin", "user"), join_year_medians_of,
+                                      "pin_user"),
+    "median_followers_by_age_group_joined": (median_followers_by_age_group_joined, ("pin", "user"),
+                                             joined_age_group_medians_of, "pin_user"),
+}

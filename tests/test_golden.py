@@ -79,7 +79,7 @@ SORT_COLUMN = {"category_counts_by_country": 0, "category_counts_by_year": 0, "f
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_report(clean, name):
-    build, needs = reports.DAILY_REPORTS[name]
+    build, needs = reports.DAILY_REPORTS[name][:2]
     tables = {"pin": clean[0], "geo": clean[1], "user": clean[2]}
     rows = build(*[tables[n] for n in needs]).collect()
     assert as_bag(rows) == as_bag(EXPECTED[name])

@@ -109,3 +109,19 @@ def test_daily_run_from_landed_topics_matches_tables(spark, medium):
         a = spark.read.parquet(f"{lake}/out_topics/{name}.parquet").collect()
         b = spark.read.parquet(f"{lake}/out_tables/{name}.parquet").collect()
         assert as_bag(a) == as_bag(b)
+
+
+def test_daily_reports_equal_the_standalone_reports(spark, medium):
+    import tempfile
+    from conftest import as_bag
+    from feedlens.plans.daily import read_feed_tables, run_daily_reports
+    from feedlens.plans.reports import DAILY_REPORTS
+    out = tempfile.mkdtemp(prefix="feedlens-daily-")
+    run_daily_reports(spark, read_feed_tables(spark, medium), out).collect()
+    clean = {"pin": clean_pin(read_feed(spark, medium, "pin"))}
+    from feedlens.operators.cleaning import clean_geo, clean_user
+    clean["geo"] = clean_geo(read_feed(spark, medium, "geo"))
+    clean["user"] = clean_user(read_feed(spark, medium, "user"))
+    for name, (build, needs, _, _) in DAILY_REPORTS.items():
+        stored = spark.read.parquet(f"{out}/{name}.parquet").collect()
+        assert as_bag(stored) == as_bag(build(*[clean[n] for n in needs]).collect()), name

@@ -27,7 +27,7 @@ def clean(spark, medium):
 
 @pytest.mark.parametrize("name", sorted(reports.DAILY_REPORTS))
 def test_reports_have_no_pairwise_joins(clean, name):
-    build, needs = reports.DAILY_REPORTS[name]
+    build, needs = reports.DAILY_REPORTS[name][:2]
     plan = _plan(build(*[clean[n] for n in needs]))
     assert not any(p in plan for p in PAIRWISE)
 
