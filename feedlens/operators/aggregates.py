@@ -20,51 +20,41 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> Data
     1. rows are counted per (group, value) with map-side partial aggregation,
        so only distinct pairs travel through the shuffle;
     2. values are cut into ordered slices by magnitude (see
-       :func:`feedlens.operators.ordered.magnitude_slice`), and per (group,
-       slice) totals -- one small row each -- locate the slice(s) holding the
-       middle rank(s) of every group;
-    3. only those slices are ordered, each in its own task, to read off the
-       values at the middle ranks.
+       :func:`feedlens.operators.ordered.magnitude_slice`); each (group, slice)
+       is ordered in its own task to give running counts within the slice;
+    3. a small table with one row per (group, slice) gives each slice's offset
+       within its group, turning running counts into ranks; one aggregation
+       then reads off the values at the middle rank(s).
 
     A group whose values are all NULL still gets a row, with a NULL median.
     """
     from feedlens.operators.ordered import magnitude_slice
 
     v = F.col(value)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    cut = counts.where(v.isNotNull()).withColumn("__slice", magnitude_slice(v))
-    per_slice = cut.groupBy(*keys, "__slice").agg(F.sum("__c").alias("__sc"))
-    # One window pass over the small per-slice table: running totals, group size, middle ranks.
-    upto = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = per_slice.withColumn("__shi", F.sum("__sc").over(upto)) \
-        .withColumn("__n", F.sum("__sc").over(Window.partitionBy(*keys))) \
-        .withColumn("__slo", F.col("__shi") - F.col("__sc") + 1) \
-        .withColumn("__lower", F.floor((F.col("__n") + 1) / 2)) \
-        .withColumn("__upper", F.floor(F.col("__n") / 2) + 1)
-
-    def holds(rank: str) -> Column:
-        return (F.col("__slo") <= F.col(rank)) & (F.col(rank) <= F.col("__shi"))
-
-    # At most two slices per group hold a middle rank: a small table.
-    wanted = spans.where(holds("__lower") | holds("__upper")) \
-        .select(*keys, "__slice", "__slo", "__lower", "__upper").alias("w")
-    inside = cut.alias("c").join(wanted, _null_safe(keys, "c", "w") & (F.col("c.__slice") == F.col("w.__slice"))) \
-        .select(*[F.col(f"c.{k}").alias(k) for k in keys], F.col("c.__slice").alias("__slice"), v, "__c",
-                "__slo", "__lower", "__upper")
-    running = Window.partitionBy(*keys, "__slice").orderBy(value) \
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")) \
+        .withColumn("__slice", F.when(v.isNotNull(), magnitude_slice(v))) \
+        .withColumn("__cv", F.when(v.isNotNull(), F.col("__c")).otherwise(F.lit(0)))
+    in_slice = Window.partitionBy(*keys, "__slice")
+    local = counts.withColumn("__lhi", F.sum("__cv").over(
+        in_slice.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .withColumn("__sc", F.sum("__cv").over(in_slice))
+    # One row per (group, slice): offsets of slices within their group, and group sizes.
+    totals = local.groupBy(*keys, "__slice").agg(F.first("__sc").alias("__sc"))
+    upto = Window.partitionBy(*keys).orderBy(F.col("__slice").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("__hi", F.col("__slo") - 1 + F.sum("__c").over(running)) \
-        .withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
-
-    def at(rank: str) -> Column:
-        picked = F.when((F.col("__lo") <= F.col(rank)) & (F.col(rank) <= F.col("__hi")), v)
+    offsets = totals.withColumn("__before", F.sum("__sc").over(upto) - F.col("__sc")) \
+        .withColumn("__n", F.sum("__sc").over(Window.partitionBy(*keys))).drop("__sc").alias("o")
+    joined = local.alias("l").join(offsets, _null_safe([*keys, "__slice"], "l", "o"))
+    hi = F.col("o.__before") + F.col("l.__lhi")
+    lo = hi - F.col("l.__cv") + 1
+    n = F.col("o.__n")
+
+    def at(rank: Column) -> Column:
+        picked = F.when(v.isNotNull() & (lo <= rank) & (rank <= hi), F.col(f"l.{value}"))
         return F.max(picked).cast("double")  # widened first: two large values must not overflow
 
-    picks = ranked.groupBy(*keys).agg(((at("__lower") + at("__upper")) / 2).alias(alias)).alias("k")
-    # Every group appears, also one whose values are all NULL.
-    groups = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__g")).alias("g")
-    out = groups.join(picks, _null_safe(keys, "g", "k"), "left")
-    return out.select(*[F.col(f"g.{k}").alias(k) for k in keys], F.col(f"k.{alias}").alias(alias))
+    median = (at(F.floor((n + 1) / 2)) + at(F.floor(n / 2) + 1)) / 2
+    return joined.groupBy(*[F.col(f"l.{k}").alias(k) for k in keys]).agg(median.alias(alias))
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: Column, n: int = 1,
