@@ -17,6 +17,7 @@ def _count(alias: str):
 
 
 def posts_per_country_month(pins: DataFrame, geo: DataFrame) -> DataFrame:
+    """Posts per country and calendar month (UTC) of the location time, over pins joined to locations."""
     joined = inner_join(pins.select("ind"), geo.select("ind", "country", "timestamp"))
     return joined.where(F.col("timestamp").isNotNull()) \
         .groupBy("country", F.to_date(F.date_trunc("month", "timestamp")).alias("month")).agg(_count("posts"))
@@ -55,6 +56,7 @@ def top_posters_by_followers(pins: DataFrame, k: int = 100) -> DataFrame:
 
 
 def poster_activity_summary(pins: DataFrame) -> DataFrame:
+    """One profile row per poster: posts, distinct pins, categories, peak followers and video share."""
     return pins.where(F.col("poster_name").isNotNull()).groupBy("poster_name").agg(
         _count("posts"), F.countDistinct("unique_id").alias("distinct_pins"),
         F.countDistinct("category").alias("categories"),
@@ -63,20 +65,24 @@ def poster_activity_summary(pins: DataFrame) -> DataFrame:
 
 
 def tag_counts_by_category(pins: DataFrame) -> DataFrame:
+    """Occurrences of each trimmed, non-empty tag within each category."""
     tags = pins.select("category", F.explode(split_tags(F.col("tag_list"))).alias("tag"))
     return tags.groupBy("category", "tag").agg(_count("tag_count"))
 
 
 def media_type_counts_by_category(pins: DataFrame) -> DataFrame:
+    """Posts per category and media type (image, video, other)."""
     return pins.groupBy("category", "is_image_or_video").agg(_count("posts"))
 
 
 def posts_by_hour_of_day(pins: DataFrame, geo: DataFrame) -> DataFrame:
+    """Posts per UTC hour of the location time, over pins joined to locations."""
     joined = inner_join(pins.select("ind"), geo.select("ind", "timestamp"))
     return joined.where(F.col("timestamp").isNotNull()).groupBy(F.hour("timestamp").alias("hour")).agg(_count("posts"))
 
 
 def signups_by_country_year(users: DataFrame, geo: DataFrame) -> DataFrame:
+    """User rows per country, join year and age group; users without a location fall in the NULL country."""
     joined = left_join(users.where(F.col("date_joined").isNotNull()).select("ind", "age", "date_joined"),
                        geo.select("ind", "country"))
     return joined.groupBy("country", F.year("date_joined").alias("join_year"),
@@ -91,6 +97,7 @@ def posting_event_wide_table(pins: DataFrame, geo: DataFrame, users: DataFrame)
 
 
 def cohort_post_year_counts(pins: DataFrame, geo: DataFrame, users: DataFrame) -> DataFrame:
+    """Posts per poster join-year cohort and posting year, over pins joined to users and locations."""
     joined = inner_join(inner_join(pins.select("ind"), users.select("ind", "date_joined")),
                         geo.select("ind", "timestamp"))
     return joined.where(F.col("date_joined").isNotNull() & F.col("timestamp").isNotNull()) \
@@ -111,18 +118,22 @@ def category_yearly_trend(pins: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def follower_tier_counts(pins: DataFrame) -> DataFrame:
+    """Pins per follower-count tier (unknown, <1k, 1k-10k, 10k-100k, 100k-1M, 1M+)."""
     return pins.groupBy(follower_tier(F.col("follower_count")).alias("tier")).agg(_count("pins"))
 
 
 def median_followers_by_category(pins: DataFrame) -> DataFrame:
+    """Exact median follower count per category."""
     return exact_median(pins, ["category"], "follower_count", "median_follower_count")
 
 
 def save_folder_counts(pins: DataFrame) -> DataFrame:
+    """Posts per extracted save folder path, empty and NULL paths included."""
     return pins.groupBy("save_location").agg(_count("posts"))
 
 
 def country_bounding_boxes(geo_feed: DataFrame) -> DataFrame:
+    """Per country: rows, rows with valid coordinates, and the box those coordinates span."""
     ok = coordinates_ok(F.col("latitude"), F.col("longitude"))
 
     def valid(c):
@@ -135,6 +146,7 @@ def country_bounding_boxes(geo_feed: DataFrame) -> DataFrame:
 
 
 def posts_per_grid_cell(pins: DataFrame, geo_feed: DataFrame) -> DataFrame:
+    """Posts per one-degree latitude/longitude cell, over pins joined to landed locations."""
     located = geo_feed.where(F.col("ind").isNotNull() & coordinates_ok(F.col("latitude"), F.col("longitude"))) \
         .select(F.col("ind").try_cast("int").alias("ind"), "latitude", "longitude")
     joined = inner_join(pins.select("ind"), located)
@@ -143,6 +155,7 @@ def posts_per_grid_cell(pins: DataFrame, geo_feed: DataFrame) -> DataFrame:
 
 
 def distinct_posters_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
+    """Exact number of different posters per country, over pins joined to locations."""
     joined = left_join(pins.select("ind", "poster_name"), geo.select("ind", "country"))
     return joined.groupBy("country").agg(F.countDistinct("poster_name").alias("posters"))
 

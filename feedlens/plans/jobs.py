@@ -74,12 +74,12 @@ def _inputs(spark: SparkSession, root: str, needs) -> list:
     return out
 
 
-def _job(name: str, build, needs, order=None, write: bool = True, **options):
+def _job(name: str, build, needs, order=None, write: bool = True, doc: str | None = None, **options):
     def run(spark: SparkSession, root: str) -> DataFrame:
         result = build(*_inputs(spark, root, needs), **options)
         return store(spark, result, name, order) if write else result
     run.__name__ = name
-    run.__doc__ = (build.__doc__ or name).strip().splitlines()[0]
+    run.__doc__ = doc or (build.__doc__ or name).strip().splitlines()[0]
     return run
 
 
@@ -96,7 +96,8 @@ followers_by_country_poster = _job(
     [("follower_count", "desc")])
 followers_by_country_poster_filled = _job(
     "followers_by_country_poster_filled", reports.followers_by_country_poster, ("pin", "geo"),
-    [("follower_count", "desc")], fill=0)
+    [("follower_count", "desc")], doc="Sum of follower counts per (country, poster), a missing count adding 0",
+    fill=0)
 category_counts_by_age_group = _job(
     "category_counts_by_age_group", reports.category_counts_by_age_group, ("pin", "user"),
     [("age_group", "desc"), ("category_count", "desc")])

@@ -75,8 +75,18 @@ def _changelog_job(job: str, build, keys):
     return run
 
 
-latest_pin_per_ind = _changelog_job("latest_pin_per_ind", lambda r: stateful.latest_per_ind(r, "pin"), ["ind"])
-latest_user_per_ind = _changelog_job("latest_user_per_ind", lambda r: stateful.latest_per_ind(r, "user"), ["ind"])
+def _latest_pins(records: DataFrame) -> DataFrame:
+    """Keyed pin table: per posting event, the clean pin record with the largest sequence number."""
+    return stateful.latest_per_ind(records, "pin")
+
+
+def _latest_users(records: DataFrame) -> DataFrame:
+    """Keyed user table: per posting event, the clean user record with the largest sequence number."""
+    return stateful.latest_per_ind(records, "user")
+
+
+latest_pin_per_ind = _changelog_job("latest_pin_per_ind", _latest_pins, ["ind"])
+latest_user_per_ind = _changelog_job("latest_user_per_ind", _latest_users, ["ind"])
 stream_counts_per_minute = _changelog_job("stream_counts_per_minute", stateful.counts_per_minute,
                                           ["window_start", "partitionKey"])
 stream_running_category_counts = _changelog_job("stream_running_category_counts", stateful.running_category_counts,
