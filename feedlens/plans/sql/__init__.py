@@ -13,13 +13,18 @@ from importlib import resources
 _CLEAN_VIEWS = ("pin_parsed", "geo_parsed", "user_parsed", "clean_pin", "clean_geo", "clean_user")
 
 
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+def _read(name: str, package: str = __package__) -> str:
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
 
 
-def load(name: str) -> str:
-    """The SQL for ``name``, with the clean views it needs defined as CTEs."""
-    body = _read(name).strip().rstrip(";")
+def load(name: str, package: str = __package__) -> str:
+    """The SQL for ``name`` (a file of ``package``), with the clean views it needs defined as CTEs."""
+    return with_views(_read(name, package), name)
+
+
+def with_views(sql: str, name: str = "") -> str:
+    """``sql`` with the shared clean views it uses defined as CTEs."""
+    body = sql.strip().rstrip(";")
     texts = {v: _read(v).strip().rstrip(";") for v in _CLEAN_VIEWS}
     needed: set[str] = set()
     for v in reversed(_CLEAN_VIEWS):  # a view can only use earlier ones
@@ -33,6 +38,6 @@ def load(name: str) -> str:
     return f"WITH {', '.join(ctes)}\n{body}"
 
 
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+def available(package: str = __package__) -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(package).iterdir()
                   if p.name.endswith(".sql") and p.name[:-4] not in _CLEAN_VIEWS)

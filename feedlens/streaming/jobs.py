@@ -104,7 +104,14 @@ def _append_job(job: str, build):
     return run
 
 
-stream_dedup_records = _append_job("stream_dedup_records", stateful.dedup_records)
+def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each record sent more than once, kept at its first arrival: emitted ones plus those still in state."""
+    records, folder = _open(spark, root, "stream_dedup_records")
+    checkpoint = f"{folder}/checkpoint"
+    result = stateful.dedup_records(records)
+    run_to_end(append_to_table(result, f"{folder}/table", checkpoint))
+    emitted = _stored_or_empty(spark, f"{folder}/table", result.schema, spark.read.parquet)
+    return emitted.unionByName(stateful.first_arrivals_in_state(spark, checkpoint))
 stream_pin_geo_join = _append_job("stream_pin_geo_join", stateful.pin_geo_join)
 
 
@@ -116,8 +123,10 @@ def stream_poster_sessions(spark: SparkSession, root: str) -> DataFrame:
     """
     records, folder = _open(spark, root, "stream_poster_sessions")
     checkpoint = f"{folder}/checkpoint"
-    run_to_end(append_to_table(stateful.poster_sessions(records), f"{folder}/table", checkpoint))
-    return spark.read.parquet(f"{folder}/table").unionByName(stateful.open_sessions(spark, checkpoint))
+    result = stateful.poster_sessions(records)
+    run_to_end(append_to_table(result, f"{folder}/table", checkpoint))
+    emitted = _stored_or_empty(spark, f"{folder}/table", result.schema, spark.read.parquet)
+    return emitted.unionByName(stateful.open_sessions(spark, checkpoint))
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

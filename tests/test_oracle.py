@@ -5,6 +5,8 @@ import pytest
 from conftest import assert_same_bag, data_dir, duck
 from feedlens.plans import jobs
 from feedlens.plans import sql as reference_sql
+from feedlens.streaming import jobs as stream_jobs
+from feedlens.streaming import sql as stream_sql
 
 NAMES = [n for n in reference_sql.available() if hasattr(jobs, n)]
 
@@ -54,3 +56,13 @@ def _neg(v):
     if isinstance(v, str):
         return tuple(-ord(c) for c in v) + (1,)
     return -v
+
+
+STREAM_NAMES = stream_sql.available()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", STREAM_NAMES)
+def test_stream_queries_match_reference_sql(spark, name, scale):
+    root = data_dir(scale)
+    assert_same_bag(getattr(stream_jobs, name)(spark, root), duck(root, stream_sql.load(name)))
