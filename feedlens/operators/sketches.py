@@ -1,0 +1,52 @@
+"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
+
+Every task keeps at most ``k`` counters while it reads its rows in Arrow
+batches; whenever a batch pushes it past ``k``, all counters drop by the
+(k+1)-th largest and non-positive ones are removed. The task summaries (at
+most ``k`` rows each) are merged by a Spark aggregation and reduced once more
+the same way. Each estimate undercounts the true count by at most N/(k+1),
+for N counted rows, and never overcounts (Agarwal et al., "Mergeable
+summaries", 2012).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """``(item, estimate, total)``: items whose Misra-Gries estimate is positive, and N.
+
+    NULL items are not counted. ``estimate`` is at most N/(k+1) below the true count.
+    """
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("c", T.LongType()),
+                           T.StructField("n", T.LongType())])
+
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            items = batch["item"].dropna()
+            rows += len(items)
+            counts = _reduce(counts.add(items.value_counts(), fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"item": list(counts.index) + [None], "c": list(counts.values) + [0],
+                            "n": [0] * len(counts) + [rows]})
+
+    parts = df.select(F.col(column).cast("string").alias("item")).mapInPandas(summarize, schema)
+    merged = parts.groupBy("item").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
+    total = merged.where(F.col("item").isNull()).agg(F.sum("n")).scalar()
+    counters = merged.where(F.col("item").isNotNull()).select("item", "c")
+    # The merged summary holds at most (tasks x k) counters; reduce it by its (k+1)-th largest value.
+    cut = counters.orderBy(F.desc("c")).offset(k).limit(1).agg(F.coalesce(F.max("c"), F.lit(0))).scalar()
+    return counters.select("item", (F.col("c") - cut).alias("estimate"), total.alias("total")) \
+        .where(F.col("estimate") > 0)

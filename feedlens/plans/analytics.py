@@ -10,6 +10,7 @@ from feedlens.operators.aggregates import exact_median
 from feedlens.operators.cleaning import clean_pin
 from feedlens.operators.joins import inner_join, left_join
 from feedlens.operators.sampling import bernoulli_by_hash
+from feedlens.operators.sketches import frequent_items
 
 
 def _count(alias: str):
@@ -175,16 +176,18 @@ def approx_follower_quantiles_by_category(pins: DataFrame, accuracy: int = 10000
                                                 for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_hitter_posters(pins: DataFrame, share: float = 0.01) -> DataFrame:
-    """Posters holding at least ``share`` of all named posts.
+def heavy_hitter_posters(pins: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Posters holding at least ``share`` of all named posts, found in one bounded-memory pass.
 
-    One aggregation pass: per-task partial counts (map-side combine, spilling
-    when memory is short) are merged per poster, then compared with the total
-    taken from the same counts as a scalar subquery.
+    Misra-Gries summaries with ``k`` counters per task (see
+    :mod:`feedlens.operators.sketches`) undercount by at most N/(k+1), so every
+    poster whose estimate reaches ``share * N - N/(k+1)`` is reported: all true
+    heavy hitters are, and none below ``share * N - 2N/(k+1)``.
     """
-    counts = pins.where(F.col("poster_name").isNotNull()).groupBy("poster_name").agg(_count("posts_est"))
-    total = counts.agg(F.sum("posts_est")).scalar()
-    return counts.where(F.col("posts_est") >= F.lit(share) * total)
+    items = frequent_items(pins.where(F.col("poster_name").isNotNull()), "poster_name", k)
+    threshold = F.col("total") * (share - 1.0 / (k + 1))
+    return items.where(F.col("estimate") >= threshold).select(
+        F.col("item").alias("poster_name"), F.col("estimate").cast("bigint").alias("posts_est"))
 
 
 def sampled_category_counts(raw_pins: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

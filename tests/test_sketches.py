@@ -67,3 +67,22 @@ def test_sampled_category_counts(spark, medium, pins):
         assert abs(got.get(cat, 0.0) - c) <= 4 * math.sqrt(c * (1 - f) / f) + 1 / f
     again = {r["category"]: r["posts_est"] for r in jobs.sampled_category_counts(spark, medium).collect()}
     assert again == got
+
+
+def test_misra_gries_bounds_on_skewed_made_up_items(spark):
+    # Made-up items: one holds a third of all rows, the rest follow a long tail.
+    import random
+    from feedlens.operators.sketches import frequent_items
+    rnd = random.Random(3)
+    items = ["hot"] * 3000 + [f"t{int(rnd.paretovariate(1.2))}" for _ in range(6000)] + [None] * 50
+    df = spark.createDataFrame([(x,) for x in items], "name string").repartition(6)
+    k = 50
+    got = {r["item"]: (r["estimate"], r["total"]) for r in frequent_items(df, "name", k).collect()}
+    true = collections.Counter(x for x in items if x is not None)
+    n = sum(true.values())
+    assert all(t == n for _, t in got.values())
+    for item, (est, _) in got.items():
+        assert true[item] - n / (k + 1) <= est <= true[item]
+    for item, c in true.items():
+        if c > n / (k + 1):
+            assert item in got
