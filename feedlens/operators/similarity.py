@@ -39,16 +39,6 @@ def shingle_sets(df: DataFrame, id_col: str, text_col: str, width: int = 3) -> D
     return grams.select("id", F.array_sort(F.array_distinct("g")).alias("sh"))
 
 
-def _seeded_hash(seed: int):
-    # A one-argument lambda: transform() would pass the element index as a second argument.
-    return lambda s: F.xxhash64(s, F.lit(seed))
-
-
-def minhash(sets: Column, n: int, seed: int = 0) -> list[Column]:
-    """``n`` MinHash values of a set of strings, one per seeded 64-bit hash."""
-    return [F.array_min(F.transform(sets, _seeded_hash(seed + j))) for j in range(n)]
-
-
 def jaccard(a: Column, b: Column) -> Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 

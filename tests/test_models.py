@@ -86,13 +86,6 @@ def test_daily_feed_reports_store_every_table(spark, medium):
     assert summary["clean_pin"] == read_feed(spark, medium, "pin").count()
 
 
-def test_minhash_values_differ_per_seed(spark):
-    from feedlens.operators.similarity import minhash
-    df = spark.createDataFrame([(["a b c", "b c d", "c d e", "d e f"],)], "sh array<string>")
-    values = df.select(F.array(*minhash(F.col("sh"), 16)).alias("m")).first()["m"]
-    assert len(set(values)) > 8
-
-
 def test_daily_run_from_landed_topics_matches_tables(spark, medium):
     import tempfile
     from conftest import as_bag
