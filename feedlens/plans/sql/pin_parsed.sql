@@ -28,4 +28,4 @@ FROM (
              nullif(image_src, 'User Info Error') AS n_image_src,
              nullif(save_location, 'User Info Error') AS n_save_location,
              nullif(category, 'User Info Error') AS n_category
-      FROM pin_feed)))
+      FROM pin_raw)))
