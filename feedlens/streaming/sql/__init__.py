@@ -32,10 +32,11 @@ def _field(name: str, kind) -> str:
 
 def _decoded(key: str, payload: T.StructType) -> str:
     fields = ",\n       ".join(_field(f.name, f.dataType) for f in payload.fields)
-    return (f"SELECT {fields}\n"
-            "FROM (SELECT text, coalesce(CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' END, false)"
+    return (f"SELECT {fields},\n       sequenceNumber, approximateArrivalTimestamp\n"
+            "FROM (SELECT *, coalesce(CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' END, false)"
             " AS is_object\n"
-            f"      FROM (SELECT TRY(decode(data)) AS text FROM stream_records WHERE partitionKey = '{key}'))")
+            "      FROM (SELECT TRY(decode(data)) AS text, sequenceNumber, approximateArrivalTimestamp\n"
+            f"            FROM stream_records WHERE partitionKey = '{key}'))")
 
 
 def load(name: str) -> str:
