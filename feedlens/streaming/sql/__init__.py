@@ -39,8 +39,13 @@ def _decoded(key: str, payload: T.StructType) -> str:
             f"            FROM stream_records WHERE partitionKey = '{key}'))")
 
 
+def stream_views() -> dict[str, str]:
+    """The raw views decoded from ``stream_records``, to replace the feed-based ones."""
+    return {view: _decoded(key, p) for view, (key, p) in _RAW.items()}
+
+
 def load(name: str) -> str:
-    return _sql.load(name, __package__, {view: _decoded(key, p) for view, (key, p) in _RAW.items()})
+    return _sql.load(name, __package__, stream_views())
 
 
 def available() -> list[str]:
