@@ -248,10 +248,16 @@ def source_extract(spark: SparkSession, root: str, lower: int = 0, upper: int =
     return written["pin"]
 
 
-def daily_feed_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The scheduled daily run over the landed feeds: clean tables and all eight reports stored."""
+def daily_feed_reports(spark: SparkSession, root: str, out: str | None = None,
+                       buckets: int | None = None) -> DataFrame:
+    """The scheduled daily run over the landed feeds: clean tables and all eight reports stored.
+
+    ``buckets`` stores the clean tables bucketed by ``ind`` in the session
+    catalog, so the joins read co-located buckets without shuffling.
+    """
     from feedlens.plans.daily import read_feed_tables, run_daily_reports
-    return run_daily_reports(spark, read_feed_tables(spark, root), out or run_folder(spark, "daily_feed_reports"))
+    return run_daily_reports(spark, read_feed_tables(spark, root), out or run_folder(spark, "daily_feed_reports"),
+                             buckets)
 
 
 # Similarity, clustering and classification.

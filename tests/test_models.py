@@ -118,3 +118,30 @@ def test_daily_reports_equal_the_standalone_reports(spark, medium):
     for name, (build, needs, _, _) in DAILY_REPORTS.items():
         stored = spark.read.parquet(f"{out}/{name}.parquet").collect()
         assert as_bag(stored) == as_bag(build(*[clean[n] for n in needs]).collect()), name
+
+
+def test_bucketed_daily_run_equals_the_plain_one_without_join_shuffles(spark, medium):
+    import tempfile
+    from conftest import as_bag
+    from feedlens.plans.daily import _bucketed_left_join, _store_clean, read_feed_tables, run_daily_reports
+    from feedlens.plans.reports import PIN_GEO_COLUMNS
+    tables = read_feed_tables(spark, medium)
+    out = tempfile.mkdtemp(prefix="feedlens-bucketed-")
+    plain = run_daily_reports(spark, tables, f"{out}/plain")
+    bucketed = run_daily_reports(spark, tables, f"{out}/bucketed", buckets=8)
+    assert as_bag(plain.collect()) == as_bag(bucketed.collect())
+    for name in ("category_counts_by_country", "followers_by_country_poster", "median_followers_by_age_group"):
+        a = spark.read.parquet(f"{out}/plain/{name}.parquet").collect()
+        b = spark.read.parquet(f"{out}/bucketed/{name}.parquet").collect()
+        assert as_bag(a) == as_bag(b)
+    from feedlens.operators.cleaning import clean_geo
+    pins = _store_clean(clean_pin(tables["pin"]), f"{out}/probe", "pin", 8, "probe")
+    geo = _store_clean(clean_geo(tables["geo"]), f"{out}/probe", "geo", 8, "probe")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # show the plan a large table would get
+    try:
+        plan = _bucketed_left_join(pins, geo["keyed"], *PIN_GEO_COLUMNS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join_part = plan[plan.index("SortMergeJoin"):] if "SortMergeJoin" in plan else plan
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(ind" not in join_part
