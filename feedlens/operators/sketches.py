@@ -16,14 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
     """``(item, estimate, total)``: items whose Misra-Gries estimate is positive, and N.
 
@@ -32,13 +24,17 @@ def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
     schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("c", T.LongType()),
                            T.StructField("n", T.LongType())])
 
+    # Defined here and using only pandas, so tasks receive it by value and need no feedlens install.
     def summarize(batches):
         counts = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:
             items = batch["item"].dropna()
             rows += len(items)
-            counts = _reduce(counts.add(items.value_counts(), fill_value=0).astype("int64"), k)
+            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > k:  # drop every counter by the (k+1)-th largest, keep the positive ones
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
         yield pd.DataFrame({"item": list(counts.index) + [None], "c": list(counts.values) + [0],
                             "n": [0] * len(counts) + [rows]})
 

@@ -86,3 +86,25 @@ def test_misra_gries_bounds_on_skewed_made_up_items(spark):
     for item, c in true.items():
         if c > n / (k + 1):
             assert item in got
+
+
+def test_sketch_tasks_need_no_package_on_workers(tmp_path):
+    # The driver finds the package through its own sys.path only; Python workers
+    # start elsewhere and must not need to import it.
+    import os
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from feedlens.operators.sketches import frequent_items\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "df = spark.createDataFrame([('a',)] * 50 + [('b',)] * 5, 'name string')\n"
+        "print('top', sorted((r[0], r[1]) for r in frequent_items(df, 'name', 4).collect()))\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env, capture_output=True,
+                          text=True, timeout=300)
+    assert "top [('a', 50), ('b', 5)]" in done.stdout, done.stderr[-2000:]
