@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlens.llm import (byte_bpe, chat_perspectives, fingerprints, id_files, packing, piece_counts, quality_rules,
-                          word_ids)
+from feedlens.llm import (byte_bpe, chat_perspectives, fingerprints, id_files, ngram_join, packing, piece_counts,
+                          quality_rules, word_ids)
 from feedlens.sources.lake import read_table
 from feedlens.workspace import run_folder
 
@@ -64,6 +64,11 @@ def token_id_files(spark: SparkSession, root: str, tokenizers: str | None = None
         .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of documents that share most of their four-word runs, directly or through others."""
+    return ngram_join.linked_documents(read_table(spark, root, "documents"), run_folder(spark, "similar_documents"))
+
+
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The quality counts of each document, its distances to its language, and whether it is kept."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
