@@ -12,17 +12,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.llm import (byte_bpe, chat_perspectives, fingerprints, id_files, ngram_join, packing, piece_counts,
-                          quality_rules, word_ids)
+                          quality_model, quality_rules, substring_dedup, word_ids)
 from feedlens.sources.lake import read_table
 from feedlens.workspace import run_folder
 
 SEQUENCE_TOKENS = 2048
+#: Documents whose score is lower count as bad.
+LEAST_QUALITY = 0.3
 
 
 def _file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The likelihood that each document is of good quality, learnt from the labelled ones outside the holdout."""
+    docs = read_table(spark, root, "documents")
+    model = quality_model.train(docs, read_table(spark, root, "labels"), run_folder(spark, "quality_scores"))
+    scored = docs.select("doc_id", quality_model.in_holdout(F.col("doc_id")).alias("held_out"),
+                         quality_model.scorer(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand earlier in the corpus, and a digest of the words that stay."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cleaned = substring_dedup.without_repeats(docs, run_folder(spark, "repeats_removed"))
+    return cleaned.select("doc_id", F.col("__n_words").alias("n_words"), F.col("__n_removed").alias("n_removed"),
+                          F.sha2(F.col("__kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def chat_by_participant(spark: SparkSession, root: str) -> DataFrame:
     """Every dialogue rendered once for each participant, with that speaker as the assistant."""
     return chat_perspectives.perspectives(read_table(spark, root, "conversations"))

@@ -108,7 +108,7 @@ def language_references(docs: DataFrame, least_words: int = 50) -> list:
     return sized.groupBy("lang").agg(*means).collect()
 
 
-def judged(docs: DataFrame, references: list, most_classes: float = 0.3, most_common: float = 0.6,
+def judged(docs: DataFrame, references: list, most_classes: float = 0.3, most_common: float = 0.3,
            least_words: int = 50) -> DataFrame:
     """Each document as ``row``, with its counts, its distances and whether it is ``kept``.
 

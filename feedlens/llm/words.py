@@ -92,16 +92,17 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
-def runs_of(words: Words, width: int, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def runs_of(words: Words, width: int, first: np.ndarray | None = None,
+            short: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` consecutive words of one text, and the index of each run's first word.
 
-    A text of fewer words, but at least one, is a run as a whole. ``first``
-    gives other groups of words than texts.
+    With ``short``, a text of fewer words, but at least one, is a run as a
+    whole. ``first`` gives other groups of words than texts.
     """
     first = words.first if first is None else first
     begin = np.arange(first[-1])
     opens, last = (np.repeat(x, np.diff(first)) for x in (first[:-1], first[1:]))
-    begin = begin[(begin + width <= last) | (begin == opens)]
+    begin = begin[(begin + width <= last) | ((begin == opens) & short)]
     return span_hashes(mixed(words.hashes, 3), begin, np.minimum(begin + width, last[begin])), begin
 
 
