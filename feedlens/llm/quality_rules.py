@@ -8,6 +8,8 @@ further from the language's own distribution than a Jensen-Shannon distance.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: The commonest function words of each language; their shares tell prose from lists and noise.
@@ -17,8 +19,14 @@ COMMON_WORDS = {
     "es": ["de", "del", "el", "en", "es", "la", "las", "los", "no", "para", "por", "que", "un", "una", "y"],
     "fr": ["dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "par", "pour", "que", "un", "une"],
 }
-#: Characters by class: ASCII capitals, other ASCII letters, digits, marks, white space; the rest is everything else.
-CLASSES = ["A-Z", "a-z", "0-9", "!-/:-@\\[-`{-~", "\\x09-\\x0D\\x20"]
+#: ASCII characters by class; all others form one more.
+CLASSES = {
+    "A": string.ascii_uppercase,
+    "a": string.ascii_lowercase,
+    "0": string.digits,
+    "!": string.punctuation,
+    " ": " \t\n\v\f\r",
+}
 
 BLANK = "[\\x20\\x09-\\x0D]+"
 WINDOW = 5
@@ -30,9 +38,14 @@ def words(text: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a run of five that the text has twice or more, its first occurrence included."""
-    last = F.size(words) - WINDOW
-    runs = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW))))
-    return F.coalesce(F.when(F.size(F.array_distinct(runs)) < F.size(runs), _covered(runs)), F.lit(0)).cast("long")
+    def runs(w: Column) -> Column:
+        last = F.size(w) - WINDOW
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)])))
+
+    def count(r: Column) -> Column:
+        return F.when(F.size(F.array_distinct(r)) < F.size(r), _covered(r))
+
+    return F.coalesce(_once(_once(words, runs), count), F.lit(0)).cast("long")
 
 
 def _covered(runs: Column) -> Column:
@@ -49,38 +62,48 @@ def _covered(runs: Column) -> Column:
         own = F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW))))
         return F.aggregate(own, F.lit(0), lambda total, n: total + n)
 
-    # A lambda over a one-element array names a value, so that it is worked out once.
     return _once(_once(placed, starts), covered)
 
 
 def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, wherever the optimizer moves the expression."""
     return F.transform(F.array(value), use)[0]
 
 
 def shares(counts: Column) -> Column:
     """Counts as shares of their sum; NULL when they are all 0."""
-    total = F.aggregate(counts, F.lit(0.0), lambda t, n: t + n)
-    return _once(total, lambda t: F.when(t > 0, F.transform(counts, lambda n: n / t)))
+    return _once(counts, lambda c: _once(F.aggregate(c, F.lit(0.0), lambda t, n: t + n),
+                                         lambda t: F.when(t > 0, F.transform(c, lambda n: n / t))))
 
 
 def class_counts(text: Column) -> Column:
     """Characters of each class, and those of none."""
-    own = [F.length(F.regexp_replace(text, f"[^{c}]+", "")).cast("double") for c in CLASSES]
-    return _once(F.array(*own), lambda a: F.concat(a, F.array(
-        F.length(text) - F.aggregate(a, F.lit(0.0), lambda t, n: t + n))))
+    # Each character becomes its class's sign; what is missing without a sign is how often it stood there.
+    signs = F.translate(text, "".join(CLASSES.values()), "".join(k * len(v) for k, v in CLASSES.items()))
+
+    def count(s: Column) -> Column:
+        own = F.array(*[(F.length(s) - F.length(F.replace(s, F.lit(k), F.lit("")))).cast("double") for k in CLASSES])
+        return _once(own, lambda a: F.concat(a, F.array(F.length(s) - F.aggregate(a, F.lit(0.0), lambda t, n: t + n))))
+
+    return _once(signs, count)
 
 
 def common_counts(words: Column, lang: Column) -> Column:
     """Occurrences of each common word of ``lang``, and of all other words; NULL for a language without a list."""
-    lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
+    def count(common: list[str]) -> Column:
+        return _once(F.filter(F.transform(words, F.lower), lambda w: w.isin(common)), lambda f: split(f, common))
 
-    def count(common: Column) -> Column:
-        found = F.filter(F.transform(words, F.lower), lambda w: F.array_contains(common, w))
-        return _once(found, lambda f: F.concat(
-            F.transform(common, lambda c: F.size(F.filter(f, lambda w: w == c)).cast("double")),
-            F.array((F.size(words) - F.size(f)).cast("double"))))
+    def split(found: Column, common: list[str]) -> Column:
+        listed = F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" "))
+        own = _once(listed, lambda s: F.array(*[
+            ((F.length(s) - F.length(F.replace(s, F.lit(f" {c} "), F.lit("")))) / (len(c) + 2)).cast("double")
+            for c in common]))
+        return F.concat(own, F.array((F.size(words) - F.size(found)).cast("double")))
 
-    return F.when(lang.isin(*COMMON_WORDS), _once(lists[lang], count))
+    out = F.lit(None).cast("array<double>")
+    for code, common in COMMON_WORDS.items():
+        out = F.when(lang == code, count(common)).otherwise(out)
+    return out
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -141,3 +164,9 @@ def judged(docs: DataFrame, references: list, most_classes: float = 0.3, most_co
     close = (F.coalesce("class_distance", F.lit(0.0)) <= most_classes) \
         & (F.coalesce("common_distance", F.lit(0.0)) <= most_common)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & close)
+
+
+def passing(docs: DataFrame, references: list) -> DataFrame:
+    """The documents that are kept, as they came."""
+    # Rows are left out by a generator: a filter would be moved down and work out every count again.
+    return judged(docs, references).select(F.inline(F.when(F.col("kept"), F.array("row"))))
