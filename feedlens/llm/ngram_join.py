@@ -79,7 +79,8 @@ def _pair(one: str, other: str, threshold: int) -> tuple[Column, Column]:
     return alike, (100 + threshold) * differ - (100 - threshold) * (n + m)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, threshold: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, threshold: int,
+              stage: str) -> DataFrame:
     """Those of the node pairs (``a``, ``b``) whose whole sets reach the threshold, compared token by token."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     holders = nodes.join(wanted, "node").select("node", "doc_id")
@@ -99,11 +100,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, t
                 linked.append(100 * both >= threshold * (len(s) + len(t) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sets = docs.join(holders, "doc_id").select("node", "text").mapInArrow(tokens, "node long, tokens binary") \
-        .groupBy("node").agg(F.first("tokens").alias("tokens"))
+    # Stored, since both sides of the pairs read it. An id that repeats may give a node more than one row.
+    sets = save_table(docs.join(holders, "doc_id").select("node", "text").mapInArrow(tokens, "node long, tokens binary"),
+                      f"{stage}/tokens")
     return pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b") \
-        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct()
 
 
 def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int = 85) -> DataFrame:
@@ -162,7 +164,8 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
             .join(nodes.alias("y"), (F.col("b") == F.col("y.node")) & alike & (excess <= 0)).select("a", "b")
 
     led = shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    edges = save_table(_verified(save_table(close(led), f"{stage}/led"), rows, nodes, width, threshold), f"{stage}/first")
+    edges = save_table(_verified(save_table(close(led), f"{stage}/led/pairs"), rows, nodes, width, threshold, f"{stage}/led"),
+                       f"{stage}/first")
     groups = connected(edges, f"{stage}/groups")
     member = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
 
@@ -171,10 +174,14 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     matrix = placed.groupBy("token", "group").agg(F.min("slack").alias("least")).withColumnRenamed("group", "other")
     opened = placed.join(matrix, "token").where((F.col("group") != F.col("other")) & (F.col("slack") + F.col("least") <= 0)) \
         .select(F.col("node").alias("a"), "other").distinct()
-    met = opened.join(member.select(F.col("node").alias("b"), F.col("group").alias("other")), "other").select("a", "b")
-    pairs = save_table(close(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                       f"{stage}/met")
-    more = _verified(pairs, rows, nodes, width, threshold)
+    # Members are compared by their sketches as the group opens, so only close ones are written down.
+    alike, excess = _pair("x", "y", threshold)
+    seekers = opened.join(nodes, F.col("a") == F.col("node")).alias("x")
+    members = nodes.join(member, "node").withColumnRenamed("group", "own").alias("y")
+    met = seekers.join(members, (F.col("x.other") == F.col("y.own")) & alike & (excess <= 0)) \
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    pairs = save_table(met, f"{stage}/met/pairs")
+    more = _verified(pairs, rows, nodes, width, threshold, f"{stage}/met")
     final = connected(edges.union(more), f"{stage}/components")
 
     least = nodes.join(final, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
