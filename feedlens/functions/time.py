@@ -3,7 +3,7 @@
 from pyspark.sql import Column, functions as F
 
 # YYYY-MM-DD, 'T' or one blank, hh:mm:ss, optional fraction of 1 to 6 digits.
-ISO_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)$"
+ISO_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)\z"
 
 
 def parse_iso_timestamp(c: Column, zone: str = "UTC") -> Column:

@@ -64,7 +64,7 @@ def top_n_per_group(df: DataFrame, group: list[str], order: Column, n: int = 1,
     Rank is 1 plus the number of rows of the group strictly ahead in ``order``.
     Meant for already-aggregated input, where a group holds few rows.
     """
-    w = Window.partitionBy(*group).orderBy(order) if group else Window.orderBy(order)
+    w = Window.partitionBy(*group).orderBy(order)
     ranked = df.withColumn("__rank", F.rank().over(w))
     kept = ranked.where(F.col("__rank") <= n)
     return kept.withColumnRenamed("__rank", rank_alias) if rank_alias else kept.drop("__rank")

@@ -7,20 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from feedlens.operators.ordered import with_position
 
 
-# Largest offset + count served by a top-k; beyond it positions are computed in parallel.
-TOP_K_LIMIT = 100_000
-
-
 def rows_at_offset(df: DataFrame, order: str, offset: int, count: int) -> DataFrame:
     """Rows at 0-based positions ``offset`` .. ``offset + count - 1`` of ``df`` ordered by ``order``.
 
-    ``order`` must be unique. Small positions are a distributed top-(offset +
-    count), where each task keeps at most that many rows; larger ones number
-    all rows with :func:`with_position`, so no task ever holds more than its
-    own range of the table.
+    ``order`` must be unique. All rows are numbered with :func:`with_position`,
+    so no task ever holds more than its own range of the table.
     """
-    if offset + count <= TOP_K_LIMIT:
-        return df.orderBy(F.col(order).asc_nulls_first()).offset(offset).limit(count)
     positioned = with_position(df, order, "__pos")
     return positioned.where(F.col("__pos").between(offset, offset + count - 1)).orderBy("__pos").drop("__pos")
 

@@ -10,7 +10,6 @@ from feedlens.operators.aggregates import exact_median
 from feedlens.operators.cleaning import clean_pin
 from feedlens.operators.joins import inner_join, left_join
 from feedlens.operators.sampling import bernoulli_by_hash
-from feedlens.operators.sketches import frequent_items
 
 
 def _count(alias: str):
@@ -176,18 +175,18 @@ def approx_follower_quantiles_by_category(pins: DataFrame, accuracy: int = 10000
                                                 for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_hitter_posters(pins: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitter_posters(pins: DataFrame, share: float = 0.01, tracked: int = 10000) -> DataFrame:
     """Posters holding at least ``share`` of all named posts, found in one bounded-memory pass.
 
-    Misra-Gries summaries with ``k`` counters per task (see
-    :mod:`feedlens.operators.sketches`) undercount by at most N/(k+1), so every
-    poster whose estimate reaches ``share * N - N/(k+1)`` is reported: all true
-    heavy hitters are, and none below ``share * N - 2N/(k+1)``.
+    Each task tracks at most ``tracked`` names, so counts are off by a few
+    times N / ``tracked`` at most. A tenth of the share is allowed for that, so
+    that no true heavy hitter is missed.
     """
-    items = frequent_items(pins.where(F.col("poster_name").isNotNull()), "poster_name", k)
-    threshold = F.col("total") * (share - 1.0 / (k + 1))
-    return items.where(F.col("estimate") >= threshold).select(
-        F.col("item").alias("poster_name"), F.col("estimate").cast("bigint").alias("posts_est"))
+    named = pins.where(F.col("poster_name").isNotNull())
+    most = int(2 / share)  # no more names than this can hold half the share
+    top = named.agg(F.expr(f"approx_top_k(poster_name, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= 0.9 * share * F.col("n")) \
+        .select(F.col("t.item").alias("poster_name"), F.col("t.count").cast("bigint").alias("posts_est"))
 
 
 def sampled_category_counts(raw_pins: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

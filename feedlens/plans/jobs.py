@@ -231,9 +231,14 @@ def land_topic_files(spark: SparkSession, root: str, out: str | None = None, pre
     return result
 
 
-def source_extract(spark: SparkSession, root: str, lower: int = 0, upper: int = 11000, ranges: int = 8,
+def source_extract(spark: SparkSession, root: str, lower: int | None = None, upper: int | None = None,
+                   ranges: int = 8,
                    out: str | None = None) -> DataFrame:
-    """Copy the three sources into lake tables with key-range reads; return the pin extract."""
+    """Copy the three sources into lake tables with key-range reads; return the pin extract.
+
+    The ranges divide the keys between ``lower`` and ``upper``, by default each
+    table's own smallest and largest.
+    """
     lake = out or run_folder(spark, "source_extract")
     written = {}
     for entity in ("pin", "geo", "user"):
@@ -243,7 +248,10 @@ def source_extract(spark: SparkSession, root: str, lower: int = 0, upper: int =
         def read(pred, path=path, schema=schemas.ENTITIES[entity][1]):
             return spark.read.schema(schema).parquet(path).where(pred)
 
-        written[entity] = save_table(extract.read_ranges(read, key, lower, upper, ranges),
+        ends = read("true").agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+        low = lower if lower is not None else ends["low"] or 0
+        high = upper if upper is not None else ends["high"] or 0
+        written[entity] = save_table(extract.read_ranges(read, key, low, high, ranges),
                                      table_path(lake, f"{entity}_extract"))
     return written["pin"]
 

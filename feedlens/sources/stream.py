@@ -41,13 +41,13 @@ def publish(records: DataFrame, stream_path: str, shards: int = 4) -> None:
     """Append records where the stream source reads them, as a stream broker would store them.
 
     Each record gets its arrival time, a shard chosen by its partition key, and
-    a 32-digit sequence number: the arrival time in microseconds followed by a
+    a 35-digit sequence number: the arrival time in microseconds followed by a
     number unique within this publish, so later publishes sort after earlier ones.
     """
     arrival = F.current_timestamp()
     stamped = records.select(
         F.concat(F.lpad(F.unix_micros(arrival).cast("string"), 16, "0"),
-                 F.lpad(F.monotonically_increasing_id().cast("string"), 16, "0")).alias("sequenceNumber"),
+                 F.lpad(F.monotonically_increasing_id().cast("string"), 19, "0")).alias("sequenceNumber"),
         "partitionKey", "data",
         F.concat(F.lit("shardId-"), F.lpad(F.pmod(F.xxhash64("partitionKey"), F.lit(shards)).cast("string"), 12, "0"))
         .alias("shardId"),

@@ -17,13 +17,14 @@ from feedlens.sources.stream import read_keyed_stream
 from feedlens.streaming import stateful
 from feedlens.streaming.ingest import (IngestLayout, read_table, start_entity_ingest, start_rejects)
 from feedlens.streaming.sinks import append_to_table, read_changelog, run_to_end, update_changelog
-from feedlens.workspace import run_folder, use_utc
+from feedlens.workspace import allow_repeated_json_keys, run_folder, use_utc
 
 CLEAN_SCHEMAS = {"pin": schemas.CLEAN_PIN, "geo": schemas.CLEAN_GEO, "user": schemas.CLEAN_USER}
 
 
 def _open(spark: SparkSession, root: str, job: str, start=None):
     use_utc(spark)
+    allow_repeated_json_keys(spark)
     folder = run_folder(spark, job)
     return read_keyed_stream(spark, stream_glob(root, "stream_records"), start=start), folder
 
@@ -112,6 +113,8 @@ def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(append_to_table(result, f"{folder}/table", checkpoint))
     emitted = _stored_or_empty(spark, f"{folder}/table", result.schema, spark.read.parquet)
     return emitted.unionByName(stateful.first_arrivals_in_state(spark, checkpoint))
+
+
 stream_pin_geo_join = _append_job("stream_pin_geo_join", stateful.pin_geo_join)
 
 
@@ -122,6 +125,8 @@ def stream_poster_sessions(spark: SparkSession, root: str) -> DataFrame:
     watermark closed them, plus those still open in its state.
     """
     records, folder = _open(spark, root, "stream_poster_sessions")
+    # A poster may hold a large share of all pins: merge its sessions in each task before the shuffle.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     checkpoint = f"{folder}/checkpoint"
     result = stateful.poster_sessions(records)
     run_to_end(append_to_table(result, f"{folder}/table", checkpoint))

@@ -9,7 +9,8 @@ a retry, and the current table is, per key, the row of the highest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -20,6 +21,31 @@ def _trigger(writer, once: bool, every: str | None = None):
     return writer.trigger(processingTime=every) if every else writer
 
 
+def check_additive(old: T.StructType, new: T.StructType) -> T.StructType:
+    """The merged schema when ``new`` only adds columns to ``old``; otherwise raise.
+
+    Every column becomes nullable, so rows written before a column existed read NULL in it.
+    """
+    old_types = {f.name: f.dataType for f in old.fields}
+    for f in new.fields:
+        if f.name in old_types and old_types[f.name] != f.dataType:
+            raise ValueError(f"column {f.name!r} would change type from {old_types[f.name].simpleString()} "
+                             f"to {f.dataType.simpleString()}; only added columns are allowed")
+    merged = [T.StructField(f.name, f.dataType, True) for f in old.fields]
+    merged += [T.StructField(f.name, f.dataType, True) for f in new.fields if f.name not in old_types]
+    return T.StructType(merged)
+
+
+def _stored_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType | None:
+    """The schema of the table at ``path``; None when nothing is stored there yet."""
+    try:
+        return spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, name: str | None = None,
                     once: bool = True, fmt: str = "parquet", every: str | None = None,
                     merge_schema: bool = True) -> StreamingQuery:
@@ -27,8 +53,13 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, name: str | N
 
     The checkpoint is never cleared here, so a restart continues after the
     last committed batch: nothing is lost or written twice. ``merge_schema``
-    lets table formats that support it (such as Delta) take added columns.
+    lets table formats that support it (such as Delta) take added columns. A
+    stream that would change the type of a stored column is refused before
+    anything is written.
     """
+    stored = _stored_schema(stream.sparkSession, path, fmt)
+    if stored is not None:
+        check_additive(stored, stream.schema)
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if merge_schema:
         writer = writer.option("mergeSchema", "true")

@@ -35,3 +35,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Reports bucket times by UTC calendar; make the session agree."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a JSON object name a key twice, as the payload decoder does, when payloads are checked."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

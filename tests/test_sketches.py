@@ -69,42 +69,15 @@ def test_sampled_category_counts(spark, medium, pins):
     assert again == got
 
 
-def test_misra_gries_bounds_on_skewed_made_up_items(spark):
-    # Made-up items: one holds a third of all rows, the rest follow a long tail.
+def test_heavy_hitters_of_made_up_posters(spark):
+    # Made-up posters: one holds a third of all rows, the rest follow a long tail.
     import random
-    from feedlens.operators.sketches import frequent_items
+    from feedlens.plans.analytics import heavy_hitter_posters
     rnd = random.Random(3)
-    items = ["hot"] * 3000 + [f"t{int(rnd.paretovariate(1.2))}" for _ in range(6000)] + [None] * 50
-    df = spark.createDataFrame([(x,) for x in items], "name string").repartition(6)
-    k = 50
-    got = {r["item"]: (r["estimate"], r["total"]) for r in frequent_items(df, "name", k).collect()}
-    true = collections.Counter(x for x in items if x is not None)
-    n = sum(true.values())
-    assert all(t == n for _, t in got.values())
-    for item, (est, _) in got.items():
-        assert true[item] - n / (k + 1) <= est <= true[item]
-    for item, c in true.items():
-        if c > n / (k + 1):
-            assert item in got
-
-
-def test_sketch_tasks_need_no_package_on_workers(tmp_path):
-    # The driver finds the package through its own sys.path only; Python workers
-    # start elsewhere and must not need to import it.
-    import os
-    import subprocess
-    import sys
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    script = tmp_path / "run.py"
-    script.write_text(
-        "import sys\n"
-        f"sys.path.insert(0, {repo!r})\n"
-        "from pyspark.sql import SparkSession\n"
-        "from feedlens.operators.sketches import frequent_items\n"
-        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
-        "df = spark.createDataFrame([('a',)] * 50 + [('b',)] * 5, 'name string')\n"
-        "print('top', sorted((r[0], r[1]) for r in frequent_items(df, 'name', 4).collect()))\n")
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    done = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env, capture_output=True,
-                          text=True, timeout=300)
-    assert "top [('a', 50), ('b', 5)]" in done.stdout, done.stderr[-2000:]
+    names = ["hot"] * 3000 + [f"t{int(rnd.paretovariate(1.2))}" for _ in range(6000)] + [None] * 50
+    df = spark.createDataFrame([(x,) for x in names], "poster_name string").repartition(6)
+    got = {r["poster_name"]: r["posts_est"] for r in heavy_hitter_posters(df).collect()}
+    true = collections.Counter(x for x in names if x is not None)
+    assert all(abs(n - true[x]) <= 9 for x, n in got.items())
+    assert {x for x, n in true.items() if n >= 90} <= set(got) and all(true[x] >= 45 for x in got)
+    assert heavy_hitter_posters(df.where("false")).count() == 0

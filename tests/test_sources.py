@@ -167,22 +167,12 @@ def test_aligned_draws(spark, medium):
     assert max(counts.values()) < 8 * n / len(_source_rows(medium, "pin")) + 5
 
 
-def test_rows_at_offset_without_top_k(spark, medium, monkeypatch):
-    from feedlens.operators import sampling
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
-    src = sorted(_source_rows(medium, "pin"), key=lambda r: r["index"])
-    df = read_source(spark, medium, "pin")
-    for offset, count in ((0, 3), (1000, 3), (len(src) - 2, 5), (len(src), 3)):
-        got = [r["index"] for r in sampling.rows_at_offset(df, "index", offset, count).collect()]
-        assert got == [r["index"] for r in src[offset:offset + count]]
-
-
 def test_published_records_carry_shards_and_increasing_sequences(spark, medium):
     folder = tempfile.mkdtemp(prefix="feedlens-publish-")
     jobs.publish_keyed_stream(spark, medium, stream_path=f"{folder}/stream")
     rows = spark.read.parquet(f"{folder}/stream").select("sequenceNumber", "partitionKey", "shardId").collect()
     assert len({r["sequenceNumber"] for r in rows}) == len(rows)
-    assert all(len(r["sequenceNumber"]) == 32 and r["sequenceNumber"].isdigit() for r in rows)
+    assert all(len(r["sequenceNumber"]) == 35 and r["sequenceNumber"].isdigit() for r in rows)
     shards = collections.defaultdict(set)
     for r in rows:
         shards[r["partitionKey"]].add(r["shardId"])
