@@ -20,7 +20,7 @@ def with_range(df: DataFrame, key: str, out: str) -> DataFrame:
     bounds = df.select(key).approxQuantile(key, [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
     splits = [float("-inf"), *sorted(set(bounds) or {0.0}), float("inf")]
     cut = Bucketizer(splits=splits, inputCol=key, outputCol=out, handleInvalid="keep").transform(df)
-    return cut.withColumn(out, F.col(out).cast("int"))
+    return cut.withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(len(splits) - 1)))
 
 
 def deal_out(df: DataFrame, range_col: str, *order) -> DataFrame:
