@@ -148,7 +148,7 @@ def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, stag
     # At most one row for each vocabulary entry, and one for each range.
     counted = stored.select("ids", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = counted.toPandas()
-    every = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 0, np.int64)
+    every = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     every[counts["id"]] = counts["n"]
     lengths = code_lengths(every)
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "id long, bits int").coalesce(1) \

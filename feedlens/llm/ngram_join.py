@@ -24,7 +24,7 @@ from feedlens.llm.words import find_words, mixed, runs_of, slices
 from feedlens.sources.lake import save_table
 
 #: Counters that tell common tokens from others, whatever the size of the corpus.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 _CHUNKS = 64
 _PARITY = 8  # 64-bit numbers in a parity sketch
 
@@ -133,7 +133,7 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
                     rarity = common[_counter(tokens)]
                     first = tokens[np.argsort(rarity, kind="stable")][:n + threshold * n // -100 + 1]
                     # Least for the texts with most common tokens: they lead the groups of their near copies.
-                    lead = min(int((rarity[:] == 0).sum() * 127 // n), 127) << 56
+                    lead = min(int((rarity == 0).sum() * 127 // n), 127) << 56
                     with np.errstate(over="ignore"):
                         name = lead | int(mixed(tokens, 5).sum() >> np.uint64(8))
                     place = mixed(tokens, 6) & np.uint64(64 * _PARITY - 1)
