@@ -26,7 +26,7 @@ from feedlens.sources.lake import save_table
 #: Counters that tell common tokens from others, whatever the size of the corpus.
 COUNTERS = 1 << 22
 _CHUNKS = 64
-_PARITY = 8  # 64-bit numbers in a parity sketch
+_PARITY = 8  # 64-bit numbers in the short form of a parity sketch
 
 
 def token_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -71,6 +71,21 @@ def commonness(docs: DataFrame, width: int) -> np.ndarray:
     return np.ceil(np.log2(np.maximum((total.ravel() - usual) / (4 * np.sqrt(usual) + 1), 1))).astype(np.uint8)
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """One bit for each token or a little more: whether an odd number of tokens falls on it.
+
+    Two sets differ in at least as many tokens as their sketches do in bits.
+    """
+    bits = max(64 * _PARITY, 1 << (len(tokens) - 1).bit_length())
+    place = (mixed(tokens, 6) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(bool))
+
+
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has in ``size`` bytes, a power of two."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
 def _pair(one: str, other: str, threshold: int) -> tuple[Column, Column]:
     """Whether two rows' sizes allow the threshold; how many more tokens than they may hold in one set only (x 100)."""
     n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
@@ -79,9 +94,27 @@ def _pair(one: str, other: str, threshold: int) -> tuple[Column, Column]:
     return alike, (100 + threshold) * differ - (100 - threshold) * (n + m)
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """The node pairs that their whole sketches leave room for: short ones tell nothing of long texts."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            room = []
+            for n, m, x, y in zip(*(batch[c] for c in ("n", "m", "x", "y"))):
+                s, t = (np.frombuffer(v.as_py(), np.uint8) for v in (x, y))
+                size = min(len(s), len(t))
+                differ = int(np.bitwise_count(folded(s, size) ^ folded(t, size)).sum())
+                room.append((100 + threshold) * differ <= (100 - threshold) * (n.as_py() + m.as_py()))
+            yield batch.select(["a", "b"]).filter(pa.array(room, pa.bool_()))
+
+    return pairs.join(nodes.select(F.col("node").alias("a"), "n", F.col("sketch").alias("x")), "a") \
+        .join(nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y")), "b") \
+        .select("a", "b", "n", "m", "x", "y").mapInArrow(compare, "a long, b long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, threshold: int,
               stage: str) -> DataFrame:
     """Those of the node pairs (``a``, ``b``) whose whole sets reach the threshold, compared token by token."""
+    pairs = save_table(_possible(pairs, nodes, threshold), f"{stage}/pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     holders = nodes.join(wanted, "node").select("node", "doc_id")
 
@@ -128,7 +161,7 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
                 for doc, tokens in zip(part["doc_id"].to_pylist(), token_sets(part["text"], width)):
                     n = len(tokens)
                     if not n:
-                        out.append((doc, 0, None, None, None))
+                        out.append((doc, 0, None, None, None, None))
                         continue
                     rarity = common[_counter(tokens)]
                     first = tokens[np.argsort(rarity, kind="stable")][:n + threshold * n // -100 + 1]
@@ -136,18 +169,18 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
                     lead = min(int((rarity == 0).sum() * 127 // n), 127) << 56
                     with np.errstate(over="ignore"):
                         name = lead | int(mixed(tokens, 5).sum() >> np.uint64(8))
-                    place = mixed(tokens, 6) & np.uint64(64 * _PARITY - 1)
-                    odd = np.packbits((np.bincount(place.astype(np.int64), minlength=64 * _PARITY) & 1).astype(bool))
-                    out.append((doc, n, name, odd.view("<i8").tolist(), first.view(np.int64)))
+                    sketch = parity_sketch(tokens)
+                    short = folded(sketch, 8 * _PARITY).view("<i8").tolist()
+                    out.append((doc, n, name, short, sketch.tobytes(), first.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*out), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
-                    ["doc_id", "n", "node", "parity", "first"])
+                        pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())))],
+                    ["doc_id", "n", "node", "parity", "sketch", "first"])
 
     stored = save_table(rows.mapInArrow(summarise, "doc_id long, n long, node long, parity array<long>, "
-                                                   "first array<long>"), f"{stage}/sets")
+                                                   "sketch binary, first array<long>"), f"{stage}/sets")
     nodes = save_table(stored.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"),
+        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"),
         *[F.max(F.col("parity")[i]).alias(f"p{i}") for i in range(_PARITY)]), f"{stage}/nodes")
 
     # Tokens that two nodes or more have among their first ones, and the node that leads at each.
@@ -164,7 +197,7 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
             .join(nodes.alias("y"), (F.col("b") == F.col("y.node")) & alike & (excess <= 0)).select("a", "b")
 
     led = shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    edges = save_table(_verified(save_table(close(led), f"{stage}/led/pairs"), rows, nodes, width, threshold, f"{stage}/led"),
+    edges = save_table(_verified(close(led), rows, nodes, width, threshold, f"{stage}/led"),
                        f"{stage}/first")
     groups = connected(edges, f"{stage}/groups")
     member = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
@@ -180,8 +213,7 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     members = nodes.join(member, "node").withColumnRenamed("group", "own").alias("y")
     met = seekers.join(members, (F.col("x.other") == F.col("y.own")) & alike & (excess <= 0)) \
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    pairs = save_table(met, f"{stage}/met/pairs")
-    more = _verified(pairs, rows, nodes, width, threshold, f"{stage}/met")
+    more = _verified(met, rows, nodes, width, threshold, f"{stage}/met")
     final = connected(edges.union(more), f"{stage}/components")
 
     least = nodes.join(final, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,19 @@ def test_ngram_join_equals_brute_force(spark, docs, rows, width, threshold):
     assert len(set(component)) < len(sets) - 8
 
 
+def test_sketches_never_differ_by_more_than_their_sets():
+    rng = np.random.default_rng(7)
+    for size in (1, 512, 513, 5000):
+        one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        for changed in (0, 1, size // 20, size):
+            other = np.unique(np.r_[one[changed:], rng.integers(0, 2**63, changed + 3).astype(np.uint64)])
+            s, t = ngram_join.parity_sketch(one), ngram_join.parity_sketch(other)
+            least = min(len(s), len(t))
+            bits = np.bitwise_count(ngram_join.folded(s, least) ^ ngram_join.folded(t, least)).sum()
+            assert bits <= len(np.setxor1d(one, other))
+    assert bits > size / 2  # sets that share nothing are told apart
+
+
 def test_packing_places_every_piece_once(docs, rows, tokenizer, spark):
     pieces = packing.token_pieces(docs, tokenizer, 64)
     got = packing.pack(pieces, 64, run_folder(spark, "test")).collect()
