@@ -5,8 +5,9 @@ to form groups, and the matrix holds the tokens of each group's union. A node
 meets a group only at a token of both, and opens it only if the tokens that
 are known to differ there leave room for the wanted overlap; then it is compared
 with the members. Tokens are ordered by how common they are, rarest first: of two
-sets that are alike enough, the first few tokens of each have one in common, so
-only these are stored. Every pair that reaches the threshold is found.
+sets that are alike enough, the first few tokens of each have several in common, so
+only these are stored, and unlike texts that meet at one token by chance open
+nothing. Every pair that reaches the threshold is found.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from feedlens.sources.lake import save_table
 #: Counters that tell common tokens from others, whatever the size of the corpus.
 COUNTERS = 1 << 22
 _CHUNKS = 64
+_MEETINGS = 3  # tokens that two texts have in common among their first ones, if the threshold ensures as many
 _PARITY = 8  # 64-bit numbers in the short form of a parity sketch
 
 
@@ -153,6 +155,8 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = commonness(rows, width)
+    # Sets that link but differ have threshold / (100 - threshold) tokens in common at least, rounded up.
+    meetings = min(_MEETINGS, -(-threshold // max(100 - threshold, 1)))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +168,7 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
                         out.append((doc, 0, None, None, None, None))
                         continue
                     rarity = common[_counter(tokens)]
-                    first = tokens[np.argsort(rarity, kind="stable")][:n + threshold * n // -100 + 1]
+                    first = tokens[np.argsort(rarity, kind="stable")][:n + threshold * n // -100 + meetings]
                     # Least for the texts with most common tokens: they lead the groups of their near copies.
                     lead = min(int((rarity == 0).sum() * 127 // n), 127) << 56
                     with np.errstate(over="ignore"):
@@ -184,29 +188,38 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
         *[F.max(F.col("parity")[i]).alias(f"p{i}") for i in range(_PARITY)]), f"{stage}/nodes")
 
     # Tokens that two nodes or more have among their first ones, and the node that leads at each.
-    listed = stored.where("node is not null").select("node", "n", F.posexplode("first").alias("at", "token"))
+    # Smaller sets than these link with no set but their own.
+    listed = stored.where(F.col("node").isNotNull() & ((100 - threshold) * F.col("n") >= threshold)) \
+        .select("node", "n", F.posexplode("first").alias("at", "token"))
     leaders = listed.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last")) \
         .where("leader <> last").select("token", "leader")
     slack = (100 + threshold) * F.col("at") - (100 - threshold) * F.col("n")
-    shared = save_table(listed.join(leaders, "token").select("token", "node", slack.alias("slack"), "leader").distinct(),
-                        f"{stage}/shared")
+    shared = save_table(listed.join(leaders, "token").select("token", "node", "n", slack.alias("slack"), "leader")
+                        .distinct(), f"{stage}/shared")
 
     def close(pairs: DataFrame) -> DataFrame:
         alike, excess = _pair("x", "y", threshold)
         return pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node")) \
             .join(nodes.alias("y"), (F.col("b") == F.col("y.node")) & alike & (excess <= 0)).select("a", "b")
 
-    led = shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    def often(met: DataFrame, *pair: Column) -> DataFrame:
+        return met.groupBy(*pair).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= meetings).drop("times")
+
+    led = often(shared.where("node <> leader"), F.col("node").alias("a"), F.col("leader").alias("b"))
     edges = save_table(_verified(close(led), rows, nodes, width, threshold, f"{stage}/led"),
                        f"{stage}/first")
     groups = connected(edges, f"{stage}/groups")
     member = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
 
-    # The matrix: for each token and group the least that its members are known to differ by.
+    # The matrix: for each token and group the least that its members are known to differ by, and their sizes.
     placed = shared.join(member, "node")
-    matrix = placed.groupBy("token", "group").agg(F.min("slack").alias("least")).withColumnRenamed("group", "other")
-    opened = placed.join(matrix, "token").where((F.col("group") != F.col("other")) & (F.col("slack") + F.col("least") <= 0)) \
-        .select(F.col("node").alias("a"), "other").distinct()
+    matrix = placed.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("slack").alias("least"), F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    # Of the tokens before a pair's last counted meeting, all but the earlier meetings differ.
+    room = F.col("slack") + F.col("least") <= 2 * (meetings - 1) * (100 + threshold)
+    fits = (100 * F.col("n") >= threshold * F.col("smallest")) & (100 * F.col("largest") >= threshold * F.col("n"))
+    opened = often(placed.join(matrix, "token").where((F.col("group") != F.col("other")) & room & fits),
+                   F.col("node").alias("a"), F.col("other"))
     # Members are compared by their sketches as the group opens, so only close ones are written down.
     alike, excess = _pair("x", "y", threshold)
     seekers = opened.join(nodes, F.col("a") == F.col("node")).alias("x")
