@@ -17,8 +17,12 @@ def connected(edges: DataFrame, stage: str) -> DataFrame:
     spark = edges.sparkSession
     now = save_table(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .where("a <> b").distinct(), f"{stage}/round-0")
-    seen, turn = None, 0
-    while True:
+
+    def content(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    seen, turn, unchanged = content(now), 0, 0
+    while unchanged < 2:  # one step may find nothing to do where the other still does
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
         large = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -31,9 +35,7 @@ def connected(edges: DataFrame, stage: str) -> DataFrame:
                 .union(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
         turn += 1
         now = save_table(large, f"{stage}/round-{turn}")
-        sums = tuple(now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if turn > 1 and sums == seen:
-            break
-        seen = sums
+        before, seen = seen, content(now)
+        unchanged = unchanged + 1 if seen == before else 0
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .union(now.select("b", "b").distinct())

@@ -15,8 +15,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.llm import (byte_bpe, chat_perspectives, fingerprints, id_files, ngram_join, packing, piece_counts,
-                          quality_model, quality_rules, substring_dedup, word_ids)
+from feedlens.llm import (byte_bpe, chat_perspectives, components, fingerprints, id_files, ngram_join, packing,
+                          piece_counts, quality_model, quality_rules, substring_dedup, word_ids)
 from feedlens.workspace import run_folder
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -105,6 +105,14 @@ def test_ngram_join_equals_brute_force(spark, docs, rows, width, threshold):
     assert len(set(component)) < len(sets) - 8
 
 
+def test_chains_are_one_component(spark):
+    shuffled = [random.Random(seed).sample(range(n), n) for seed, n in ((1, 10), (2, 10), (3, 100))]
+    for path in ([0, 1, 2, 3], *shuffled):
+        edges = spark.createDataFrame(list(zip(path, path[1:])), "a long, b long")
+        got = components.connected(edges, run_folder(spark, "test")).collect()
+        assert sorted(map(tuple, got)) == [(node, 0) for node in range(len(path))]
+
+
 def test_sketches_never_differ_by_more_than_their_sets():
     rng = np.random.default_rng(7)
     for size in (1, 512, 513, 5000):
