@@ -118,7 +118,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, t
     """Those of the node pairs (``a``, ``b``) whose whole sets reach the threshold, compared token by token."""
     pairs = save_table(_possible(pairs, nodes, threshold), f"{stage}/pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    holders = nodes.join(wanted, "node").select("node", "doc_id")
+    holders = nodes.join(wanted, "node").select("node", "row")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,14 +135,19 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, t
                 linked.append(100 * both >= threshold * (len(s) + len(t) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    # Stored, since both sides of the pairs read it. An id that repeats may give a node more than one row.
-    sets = save_table(docs.join(holders, "doc_id").select("node", "text").mapInArrow(tokens, "node long, tokens binary"),
-                      f"{stage}/tokens")
+    # Stored, since both sides of the pairs read it. Of equal rows one is enough.
+    sets = save_table(docs.join(holders, "row").dropDuplicates(["row"]).select("node", "text")
+                      .mapInArrow(tokens, "node long, tokens binary"), f"{stage}/tokens")
     return pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b") \
         .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct()
 
 
+def row_key() -> Column:
+    """A number for each ``doc_id`` and ``text``, also where they are NULL; rows equal in both share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int = 85) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: who is linked, directly or through others, with whom.
 
@@ -153,7 +158,7 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     that links reach. NULL texts and texts without words are linked with
     nothing. Every row of a repeated id has a row; a NULL id is the last choice.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
     common = commonness(rows, width)
     # Sets that link but differ have threshold / (100 - threshold) tokens in common at least, rounded up.
     meetings = min(_MEETINGS, -(-threshold // max(100 - threshold, 1)))
@@ -162,10 +167,11 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
         for batch in batches:
             for part in slices(batch):
                 out = []
-                for doc, tokens in zip(part["doc_id"].to_pylist(), token_sets(part["text"], width)):
+                for doc, row, tokens in zip(part["doc_id"].to_pylist(), part["row"].to_pylist(),
+                                            token_sets(part["text"], width)):
                     n = len(tokens)
                     if not n:
-                        out.append((doc, 0, None, None, None, None))
+                        out.append((doc, row, 0, None, None, None, None))
                         continue
                     rarity = common[_counter(tokens)]
                     first = tokens[np.argsort(rarity, kind="stable")][:n + threshold * n // -100 + meetings]
@@ -175,16 +181,16 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
                         name = lead | int(mixed(tokens, 5).sum() >> np.uint64(8))
                     sketch = parity_sketch(tokens)
                     short = folded(sketch, 8 * _PARITY).view("<i8").tolist()
-                    out.append((doc, n, name, short, sketch.tobytes(), first.view(np.int64)))
+                    out.append((doc, row, n, name, short, sketch.tobytes(), first.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*out), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())))],
-                    ["doc_id", "n", "node", "parity", "sketch", "first"])
+                        *[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())))],
+                    ["doc_id", "row", "n", "node", "parity", "sketch", "first"])
 
-    stored = save_table(rows.mapInArrow(summarise, "doc_id long, n long, node long, parity array<long>, "
+    stored = save_table(rows.mapInArrow(summarise, "doc_id long, row long, n long, node long, parity array<long>, "
                                                    "sketch binary, first array<long>"), f"{stage}/sets")
     nodes = save_table(stored.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"),
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("sketch").alias("sketch"),
         *[F.max(F.col("parity")[i]).alias(f"p{i}") for i in range(_PARITY)]), f"{stage}/nodes")
 
     # Tokens that two nodes or more have among their first ones, and the node that leads at each.

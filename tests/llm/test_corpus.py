@@ -113,6 +113,16 @@ def test_chains_are_one_component(spark):
         assert sorted(map(tuple, got)) == [(node, 0) for node in range(len(path))]
 
 
+def test_texts_without_an_id_link_others(spark):
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words[k:k + 45]) for k in (0, 3, 6)]  # only neighbours share four fifths of their runs
+    other = " ".join(f"x{k}" for k in range(45))
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (2, other)],
+                                 "doc_id long, text string")
+    got = ngram_join.linked_documents(docs, run_folder(spark, "test"), 4, 80).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 42, 1), (2, 42, 1), (2, 42, 2), (None, 42, 1), (None, 42, 1)]
+
+
 def test_sketches_never_differ_by_more_than_their_sets():
     rng = np.random.default_rng(7)
     for size in (1, 512, 513, 5000):
