@@ -31,10 +31,9 @@ def ordinary_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word runs: that of the smallest id.
 
-    Rows of one id stay or go together, and rows without an id stay.
+    Each row is judged by its own text, also where ids repeat or are missing.
     """
-    linked = ngram_join.linked_documents(docs, run_folder(spark, "one_of_each_group"), width=5, threshold=80)
-    return docs.join(linked.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return ngram_join.one_of_each(docs, run_folder(spark, "one_of_each_group"), width=5, threshold=80)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

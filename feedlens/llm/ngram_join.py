@@ -158,6 +158,30 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     that links reach. NULL texts and texts without words are linked with
     nothing. Every row of a repeated id has a row; a NULL id is the last choice.
     """
+    return linked_rows(docs, stage, width, threshold).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, stage: str, width: int = 4, threshold: int = 85) -> DataFrame:
+    """The rows of ``docs`` without those linked with another one of smaller ``doc_id``; of equal rows one stays.
+
+    Links are those of ``linked_documents``. Rows that share an id are judged
+    each by its own text, and a row without an id stays only if no other has one.
+    """
+    linked = save_table(linked_rows(docs, stage, width, threshold).where("first_row is not null")
+                        .select("row", "first_row"), f"{stage}/rows")
+    repeated = linked.where("row = first_row").groupBy("row").agg(F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select(F.col("row").alias("__row"))
+    other = linked.where("row <> first_row").select(F.col("row").alias("__row"))
+    rows = docs.withColumn("__row", row_key())
+    return rows.join(other.union(repeated), "__row", "left_anti") \
+        .unionByName(rows.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])).select(*docs.columns)
+
+
+def linked_rows(docs: DataFrame, stage: str, width: int, threshold: int) -> DataFrame:
+    """``linked_documents`` with each row's key, ``row``, and that of the first row it is linked with, ``first_row``.
+
+    The first is one of the smallest ``doc_id``; rows without words have none.
+    """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
     common = commonness(rows, width)
     # Sets that link but differ have threshold / (100 - threshold) tokens in common at least, rounded up.
@@ -190,8 +214,9 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     stored = save_table(rows.mapInArrow(summarise, "doc_id long, row long, n long, node long, parity array<long>, "
                                                    "sketch binary, first array<long>"), f"{stage}/sets")
     nodes = save_table(stored.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n").alias("n"), F.max("sketch").alias("sketch"),
-        *[F.max(F.col("parity")[i]).alias(f"p{i}") for i in range(_PARITY)]), f"{stage}/nodes")
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first"), F.max("n").alias("n"),
+        F.max("sketch").alias("sketch"), *[F.max(F.col("parity")[i]).alias(f"p{i}") for i in range(_PARITY)])
+        .withColumn("row", F.col("first.row")), f"{stage}/nodes")
 
     # Tokens that two nodes or more have among their first ones, and the node that leads at each.
     # Smaller sets than these link with no set but their own.
@@ -235,11 +260,12 @@ def linked_documents(docs: DataFrame, stage: str, width: int = 4, threshold: int
     more = _verified(met, rows, nodes, width, threshold, f"{stage}/met")
     final = connected(edges.union(more), f"{stage}/components")
 
-    least = nodes.join(final, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = nodes.join(final, "node").groupBy("component").agg(F.min("first").alias("least"))
     smallest = nodes.join(final.join(least, "component"), "node", "left") \
-        .select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return stored.select("doc_id", F.col("n").alias("n_shingles"), "node").join(smallest, "node", "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("node", F.coalesce("least", "first").alias("least"))
+    return stored.select("doc_id", "row", F.col("n").alias("n_shingles"), "node").join(smallest, "node", "left") \
+        .select("doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), "row",
+                F.col("least.row").alias("first_row"))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

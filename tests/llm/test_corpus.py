@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlens.llm import (byte_bpe, chat_perspectives, components, fingerprints, id_files, ngram_join, packing,
                           piece_counts, quality_model, quality_rules, substring_dedup, word_ids)
 from feedlens.workspace import run_folder
@@ -123,6 +124,14 @@ def test_texts_without_an_id_link_others(spark):
     assert sorted(map(tuple, got), key=str) == [(1, 42, 1), (2, 42, 1), (2, 42, 2), (None, 42, 1), (None, 42, 1)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(45)) for c in "xyz")
+    docs = spark.createDataFrame([(1, one), (1, one), (2, one + " more"), (2, two), (None, two), (None, three),
+                                  (None, three), (3, None)], "doc_id long, text string")
+    got = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, one), (2, two), (3, None), (None, three)]
+
+
 def test_sketches_never_differ_by_more_than_their_sets():
     rng = np.random.default_rng(7)
     for size in (1, 512, 513, 5000):
