@@ -3,7 +3,7 @@
 A fingerprint is a sum of wide vectors, one hashed from each paragraph, modulo
 powers of two. So it does not depend on the order of paragraphs, and it follows
 an insertion or deletion by adding or subtracting one vector. Four lanes of 64
-bits tell different texts apart; 128 lanes of 16 bits count the paragraph's
+bits tell different texts apart; 128 lanes of 32 bits count the paragraph's
 three-word runs with random signs, so that the angle between two fingerprints
 tells how much text they share.
 """
@@ -27,7 +27,7 @@ COUNT_LANES = 128
 
 
 def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The identity lanes (modulo 2^64) and the signed counting lanes (modulo 2^16) of each text."""
+    """The identity lanes (modulo 2^64) and the signed counting lanes (modulo 2^32) of each text."""
     words = find_words(pa.array(texts, pa.large_string()))
     breaks = np.flatnonzero(words.data == 10)
     starts = np.sort(np.r_[words.offsets[:-1], breaks + 1])
@@ -37,18 +37,18 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     opening = np.searchsorted(text_of, np.arange(len(texts)))
     identity = np.stack([np.add.reduceat(mixed(paragraphs, 10 + i), opening) for i in range(IDENTITY_LANES)], axis=1)
     if not len(words.hashes):
-        return identity, np.zeros((len(texts), COUNT_LANES), np.int16)
+        return identity, np.zeros((len(texts), COUNT_LANES), np.int32)
     runs, begin = runs_of(words, 3, np.r_[np.searchsorted(words.starts, starts), len(words.starts)])
     text = np.searchsorted(words.first, begin, "right") - 1
     lane = text * COUNT_LANES + (runs % np.uint64(COUNT_LANES)).astype(np.int64)
     sign = np.where(runs >> np.uint64(63), 1.0, -1.0)
     counts = np.bincount(lane, sign, len(texts) * COUNT_LANES).reshape(-1, COUNT_LANES)
-    return identity, counts.astype(np.int64).astype(np.int16)
+    return identity, counts.astype(np.int64).astype(np.int32)
 
 
 def written(identity: np.ndarray, counts: np.ndarray) -> list[str]:
     """Fingerprints as hexadecimal text."""
-    return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(identity.astype(">u8"), counts.astype(">i2"))]
+    return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(identity.astype(">u8"), counts.astype(">i4"))]
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

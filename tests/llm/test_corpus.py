@@ -196,6 +196,11 @@ def test_fingerprints_add_up_and_compare(docs, rows):
     assert sum(r["near_edited"] for r in got.values()) > sum(r["near_next"] for r in got.values()) + 10
 
 
+def test_fingerprints_count_long_repeats():
+    identity, counts = fingerprints.vectors(["x " * 40000, "x " * 20000])
+    assert fingerprints.likeness((identity[:1], counts[:1]), (identity[1:], counts[1:]))[0] > 0.99
+
+
 def test_id_files_round_trip(spark, docs, rows, tokenizer):
     folder = run_folder(spark, "test")
     id_files.write_id_files(docs, tokenizer, 2, f"{folder}/files", f"{folder}/stage")
