@@ -1,11 +1,11 @@
 """Removal of passages that stand earlier in the corpus.
 
-Seed and extend: of every run of 20 words, the five-word run with the smallest
-hash is an anchor. Equal runs have equal anchors, so documents are joined on
-anchors alone, an eighth of their words. From an anchor that two documents share
-the match is extended both ways, over every run of 20 words that it stands for;
-overlapping matches make up the maximal repeat, and all of it goes except where
-it stands first.
+Of every run of 20 words, the five-word run with the smallest hash is an anchor.
+Equal runs have equal anchors, so anchors alone, an eighth of the words, tell
+which runs may occur twice: those whose anchor does. These are hashed whole and
+grouped by their hashes, which tells where each stands first. Overlapping
+repeated runs make up the maximal repeat, and all of it goes except where it
+stands first.
 """
 
 from __future__ import annotations
