@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
 
 from feedlens.llm.word_ids import chunk_ids
+from feedlens.llm.words import slices
 from feedlens.sources.lake import save_table
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -34,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, end = chunk_ids(tokenizer), end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = memory.of(text.as_py()) + end

@@ -2,7 +2,7 @@
 
 Such a tokenizer never lets a token cross a blank, so the ids of a text are
 those of its blank-separated chunks, one after another. Each Python worker
-keeps the ids of the chunks it has met; only new ones go through the library.
+keeps the ids of the short chunks it has met; others go through the library.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark import cloudpickle
 
 from feedlens.llm.words import kept_in_worker
 
-#: Chunks kept in a worker; all are forgotten when there are more, which bounds its memory.
-MOST_KEPT = 900_000
+#: Bytes that the chunks kept in a worker may take; all are forgotten when there are more.
+MOST_BYTES = 80 << 20
+#: Longer chunks are not kept: they hardly ever come again.
+LONGEST_KEPT = 64
+_ENTRY = 220  # what an entry takes besides its text and ids: two objects and their place in the table
 
 # A run of Latin letters, each composed and one letter in lower case too, perhaps with ASCII marks but no apostrophe behind.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ž]+)([!-&(-/:-@[-`{-~]*)")
@@ -37,17 +40,26 @@ class ChunkIds(dict):
         # How the vocabulary spells each byte of a letter of two bytes: found from the library itself.
         self.spelling = {ord(c): visible.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x17F))}
         self.stems: dict[str, bytes] = {}
+        self.bytes = 0
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) > MOST_KEPT:
+    def keep(self, where: dict, text: str, ids: bytes) -> None:
+        """Remember a short text's ids, within the limit."""
+        if len(text) > LONGEST_KEPT:
+            return
+        if self.bytes > MOST_BYTES:
             self.clear()
             self.stems.clear()
+            self.bytes = 0
+        where[text] = ids
+        self.bytes += _ENTRY + len(text) + len(ids)
+
+    def __missing__(self, chunk: str) -> bytes:
         plain = _PLAIN.fullmatch(chunk)
         if plain:
             ids = self.stem(plain[1].lower()) + (self.stem(plain[2]) if plain[2] else b"")
         else:
             ids = self.ids(self.whole.encode(chunk, add_special_tokens=False).ids)
-        self[chunk] = ids
+        self.keep(self, chunk, ids)
         return ids
 
     def stem(self, word: str) -> bytes:
@@ -58,7 +70,7 @@ class ChunkIds(dict):
                 ids = self.ids([t.id for t in self.model.tokenize(word.translate(self.spelling))])
             else:
                 ids = self.ids(self.whole.encode(word, add_special_tokens=False).ids)
-            self.stems[word] = ids
+            self.keep(self.stems, word, ids)
         return ids
 
     @staticmethod
