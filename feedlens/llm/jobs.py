@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlens.llm import (byte_bpe, chat_perspectives, fingerprints, id_files, ngram_join, packing, piece_counts,
+from feedlens.llm import (byte_bpe, chat_perspectives, dataset_manifest, fingerprints, id_files, ngram_join, packing, piece_counts,
                           quality_model, quality_rules, substring_dedup, word_ids)
 from feedlens.sources.lake import read_table
 from feedlens.workspace import run_folder
@@ -93,3 +93,23 @@ def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     judged = quality_rules.judged(docs, quality_rules.language_references(docs))
     return judged.select("row.doc_id", *judged.columns[1:])
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's proof in the manifest of all, checked against a copy in which some lengths were tampered with.
+
+    In one document of seven, ``n_chars`` of the copy is one more than it was; ``verified`` tells whom the manifest
+    finds unchanged.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    first, text = [F.col(c) for c in ("doc_id", "source", "lang")], F.col("text")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select(
+        "doc_id", "lang", dataset_manifest.row_digest(*first, F.col("n_chars"), text).alias("leaf"),
+        F.when(tampered, dataset_manifest.row_digest(*first, F.col("n_chars") + 1, text)).alias("found"))
+    proven = dataset_manifest.prove(leaves, "lang", "doc_id", "leaf", run_folder(spark, "manifest_proofs"))
+    path = F.col("path")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", dataset_manifest.digest(dataset_manifest.siblings(path)).alias("proof_sha256"),
+        dataset_manifest.folded(F.coalesce("found", "leaf"), path).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
