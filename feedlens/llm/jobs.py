@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlens.llm import (byte_bpe, chat_perspectives, dataset_manifest, fingerprints, id_files, ngram_join, packing, piece_counts,
-                          quality_model, quality_rules, substring_dedup, word_ids)
+from feedlens.llm import (byte_bpe, chat_perspectives, dataset_manifest, fingerprints, hard_negatives, id_files,
+                          ngram_join, packing, piece_counts, quality_model, quality_rules, substring_dedup, word_ids)
 from feedlens.sources.lake import read_table
 from feedlens.workspace import run_folder
 
@@ -113,3 +113,14 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", dataset_manifest.digest(dataset_manifest.siblings(path)).alias("proof_sha256"),
         dataset_manifest.folded(F.coalesce("found", "leaf"), path).alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its nearest rows of the same label.
+
+    Labels of every seventh vector move on by one, which stands in for labels that disagree with the vectors.
+    """
+    rows = read_table(spark, root, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.select(F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0, run_folder(spark, "mined_negatives"))
