@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.llm import (byte_bpe, chat_perspectives, dataset_manifest, fingerprints, hard_negatives, id_files,
-                          ngram_join, packing, piece_counts, quality_model, quality_rules, substring_dedup, word_ids)
+                          main_text, ngram_join, packing, piece_counts, quality_model, quality_rules, substring_dedup,
+                          word_ids)
 from feedlens.sources.lake import read_table
 from feedlens.workspace import run_folder
 
@@ -124,3 +125,9 @@ def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = rows.select(F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
     return hard_negatives.mine(vectors, F.col("id") % 100 == 0, run_folder(spark, "mined_negatives"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = main_text.main_text(read_table(spark, root, "pages"), run_folder(spark, "page_texts"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
