@@ -8,7 +8,8 @@ removed from each page. Pages of one host never need to be in one task: the tree
 is a table of counts.
 
 Marks settle what a tree can't: comments and forms are no main text though they
-change from page to page, and an article is one though a site may print it often.
+change from page to page. In what a page marks as its article only plain template
+parts are removed, such as a line that nearly all articles of the site end with.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from feedlens.llm.words import slices
 from feedlens.sources.lake import save_table
 
-#: Branches of lower importance are removed.
+#: Branches of lower importance are removed from pages that don't mark their article.
 LEAST_IMPORTANCE = 0.6
+#: Within a marked article they must be of lower importance than this, and stand in so many different ones.
+TEMPLATE_IMPORTANCE, TEMPLATE_PAGES = 0.1, 20
 #: How much a node's content says about it beside its presentation, for each way of building it that was seen.
 CONTENT_SHARE = 0.9
 
@@ -60,7 +63,7 @@ _NUMBER = re.compile("[0-9]{2,}")  # as in post-1234: names that pages don't sha
 _STATE = re.compile("(?:has|is|no|with|without)[-_]")
 
 PLAIN, MAIN, ARTICLE = range(3)
-PARSED = ("page_id long, url string, article string, blocks array<struct<node:long,text:string>>, "
+PARSED = ("page_id long, url string, marked boolean, whole long, blocks array<struct<node:long,text:string>>, "
           "nodes array<struct<node:long,style:long,content:long>>")
 
 
@@ -81,7 +84,7 @@ class Page(HTMLParser):
     """A page's blocks of text as ``(part, node, text)``, and ``nodes``: how each is built and what it says.
 
     Blocks beside the main text are left out; nodes include them. A node's number follows from the names and
-    classes of an element and of all around it. Those inside an article are no nodes of their own.
+    classes of an element and of all around it.
     """
 
     def __init__(self, html: str):
@@ -148,7 +151,7 @@ class Page(HTMLParser):
             self.words.append(" ")
         part = max(around.part, {"main": MAIN, "article": ARTICLE}.get(tag, PLAIN))
         node = around.node
-        if around.part != ARTICLE and tag in BLOCKS | SILENT:
+        if tag in BLOCKS:
             key = f"{tag} {_NUMBER.sub('', names)}"
             node = _hash(key, node)
             if node != around.last:  # a row of equal elements counts once, however long
@@ -181,22 +184,23 @@ class Page(HTMLParser):
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Each page's marked article, or else all blocks that no mark rules out, and its nodes for the site's tree."""
+    """Each page's blocks that its marks leave, ``whole``, which is equal if these are, and its nodes for the site's tree.
+
+    On a ``marked`` page the blocks are those of its ``article`` elements, or else of ``main``.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.struct([("node", pa.int64()), ("text", pa.string())])),
+        kinds = [pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.list_(pa.struct([("node", pa.int64()), ("text", pa.string())])),
                  pa.list_(pa.struct([(c, pa.int64()) for c in ("node", "style", "content")]))]
         for batch in (part for whole in batches for part in slices(whole, "html")):
-            articles, blocks, nodes = [], [], []
-            for html in batch["html"]:
+            rows = []
+            for page_id, url, html in zip(*(batch[c] for c in ("page_id", "url", "html"))):
                 page = Page(html.as_py() or "")
-                best = max((part for part, *_ in page.blocks), default=ARTICLE)
-                marked = best > PLAIN
-                articles.append("\n\n".join(t for part, _, t in page.blocks if part == best) if marked else None)
-                blocks.append([] if marked else [{"node": n, "text": t} for _, n, t in page.blocks])
-                nodes.append([{"node": n, "style": s, "content": c} for n, (s, c) in page.nodes.items()])
-            columns = [batch["page_id"], batch["url"], articles, blocks, nodes]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["page_id", "url", "article", "blocks", "nodes"])
+                best = max((part for part, *_ in page.blocks), default=PLAIN)
+                blocks = [{"node": n, "text": t} for part, n, t in page.blocks if part == best]
+                rows.append((page_id.as_py(), url.as_py(), best > PLAIN, _hash("\n".join(b["text"] for b in blocks)), blocks,
+                             [{"node": n, "style": s, "content": c} for n, (s, c) in page.nodes.items()]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                             ["page_id", "url", "marked", "whole", "blocks", "nodes"])
 
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(read, PARSED)
 
@@ -207,7 +211,7 @@ def host(url: Column) -> Column:
 
 
 def site_tree(nodes: DataFrame) -> DataFrame:
-    """``(host, node, importance)`` from ``(host, node, style, content)``, one row for each page and node.
+    """``(host, node, pages, importance)`` from ``(host, node, style, content)``, one row for each page and node.
 
     Entropies are to the base of the node's number of pages: 0 if all agree, 1 if no two do. A node seen on a
     single page has importance 1. Presentation counts for more the fewer ways of building a node there are.
@@ -223,7 +227,8 @@ def site_tree(nodes: DataFrame) -> DataFrame:
     weight = F.pow(F.lit(CONTENT_SHARE), F.col("ways"))
     # With one way of building it, what a node says is all there is to tell.
     said = F.when(F.col("ways") == 1, F.col("content")).otherwise((1 - weight) * F.col("style") + weight * F.col("content"))
-    return entropy("content").drop("ways").join(style, ["host", "node"]).select("host", "node", said.alias("importance"))
+    return entropy("content").drop("ways").join(style, ["host", "node"]) \
+        .select("host", "node", "pages", said.alias("importance"))
 
 
 def main_text(pages: DataFrame, stage: str, least: float = LEAST_IMPORTANCE) -> DataFrame:
@@ -231,26 +236,29 @@ def main_text(pages: DataFrame, stage: str, least: float = LEAST_IMPORTANCE) ->
 
     Blocks stand in page order with an empty line between; white space in a
     block is one blank, and character references are decoded. A page with an
-    ``article`` or else a ``main`` element has its text from there alone. Other
+    ``article`` or else a ``main`` element has its text from there alone, without
+    what the articles of its host repeat in one place as a template does. Other
     pages lose the branches whose importance on their host is below ``least``.
+    Pages of equal text count once for that, so copies don't make a text a template.
 
     NULL and empty pages, and pages without main text, have an empty text.
     Repeated rows count each. Pages without a URL form one site.
     """
     read = save_table(parsed(pages).withColumn("row", F.monotonically_increasing_id())
                       .withColumn("host", host(F.col("url"))), f"{stage}/parsed")
-    tree = site_tree(read.select("host", F.explode("nodes").alias("n")).select("host", "n.*"))
+    seen = read.select("host", "whole", F.explode("nodes").alias("n")).select("host", "whole", "n.*").distinct()
     # A host may hold any share of the pages: the rows of its nodes are dealt out.
     salts = 16
-    poor = tree.where(F.col("importance") < least).select(
-        "host", "node", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")).alias("salt"))
-    unmarked = read.where("article is null").select("row", "host", F.explode(F.array_distinct("blocks.node")).alias("node"))
-    removed = unmarked.withColumn("salt", F.pmod("row", F.lit(salts))).join(poor, ["host", "node", "salt"]) \
+    template = (F.col("importance") < TEMPLATE_IMPORTANCE) & (F.col("pages") >= TEMPLATE_PAGES)
+    poor = site_tree(seen).where((F.col("importance") < least) | template).select(
+        "host", "node", template.alias("template"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")).alias("salt"))
+    held = read.select("row", "host", "marked", F.pmod("row", F.lit(salts)).alias("salt"),
+                       F.explode(F.array_distinct("blocks.node")).alias("node"))
+    removed = held.join(poor, ["host", "node", "salt"]).where(F.col("template") | ~F.col("marked")) \
         .groupBy("row").agg(F.collect_set("node").alias("removed"))
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
-    rest = read.where("article is null").join(removed, "row", "left") \
-        .select("page_id", "url", F.array_join(left["text"], "\n\n").alias("text"))
-    return read.where("article is not null").select("page_id", "url", F.col("article").alias("text")).unionByName(rest)
+    return read.join(removed, "row", "left").select("page_id", "url", F.array_join(left["text"], "\n\n").alias("text"))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

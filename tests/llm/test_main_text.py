@@ -66,10 +66,20 @@ def test_what_a_site_repeats_is_removed(spark):
     assert [got[i] for i in range(40, 44)] == ["Only page\n\nof its site", "", "", "x"]
 
 
+def test_an_article_loses_only_its_template(spark):
+    """Twenty different articles end alike; a hundred copies of one article don't make it a template."""
+    end = "<div class=end>Thank you for reading</div></article>"
+    pages = [("http://one.example/", f"<article><p>Text {i}</p><p>A passage in all</p>{end}") for i in range(20)]
+    pages += [("http://copies.example/", f"<article><p>The same text</p>{end}")] * 100
+    got = texts(spark, pages)
+    assert [got[i] for i in range(20)] == [f"Text {i}\n\nA passage in all" for i in range(20)]
+    assert {got[i] for i in range(20, 120)} == {"The same text\n\nThank you for reading"}
+
+
 def test_importance(spark):
     rows = [("h", 1, 0, i) for i in range(8)] + [("h", 2, 0, 5)] * 8 + [("h", 3, 0, i % 2) for i in range(4)] + [("g", 1, 0, 0)]
     tree = main_text.site_tree(spark.createDataFrame(rows, "host string, node long, style long, content long"))
-    assert {(r[0], r[1]): round(r[2], 6) for r in tree.collect()} == {("h", 1): 1.0, ("h", 2): 0.0, ("h", 3): 0.5, ("g", 1): 1.0}
+    assert {(r[0], r[1]): round(r[3], 6) for r in tree.collect()} == {("h", 1): 1.0, ("h", 2): 0.0, ("h", 3): 0.5, ("g", 1): 1.0}
 
 
 def test_no_pages(spark):
