@@ -184,7 +184,7 @@ class Page(HTMLParser):
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Each page's blocks that its marks leave, ``whole``, which is equal if these are, and its nodes for the site's tree.
+    """Each page's blocks that its marks leave, ``whole``, which is equal if these are, and the nodes that hold them.
 
     On a ``marked`` page the blocks are those of its ``article`` elements, or else of ``main``.
     """
@@ -198,7 +198,8 @@ def parsed(pages: DataFrame) -> DataFrame:
                 best = max((part for part, *_ in page.blocks), default=PLAIN)
                 blocks = [{"node": n, "text": t} for part, n, t in page.blocks if part == best]
                 rows.append((page_id.as_py(), url.as_py(), best > PLAIN, _hash("\n".join(b["text"] for b in blocks)), blocks,
-                             [{"node": n, "style": s, "content": c} for n, (s, c) in page.nodes.items()]))
+                             [{"node": n, "style": page.nodes[n][0], "content": page.nodes[n][1]}
+                              for n in {b["node"] for b in blocks} & page.nodes.keys()]))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              ["page_id", "url", "marked", "whole", "blocks", "nodes"])
 
@@ -211,15 +212,15 @@ def host(url: Column) -> Column:
 
 
 def site_tree(nodes: DataFrame) -> DataFrame:
-    """``(host, node, pages, importance)`` from ``(host, node, style, content)``, one row for each page and node.
+    """``(branch, pages, importance)`` from ``(branch, style, content)``, one row for each page and branch of a site.
 
     Entropies are to the base of the node's number of pages: 0 if all agree, 1 if no two do. A node seen on a
     single page has importance 1. Presentation counts for more the fewer ways of building a node there are.
     """
     def entropy(kind: str) -> DataFrame:
-        shares = nodes.groupBy("host", "node", kind).agg(F.count(F.lit(1)).alias("n"))
+        shares = nodes.groupBy("branch", kind).agg(F.count(F.lit(1)).alias("n"))
         all_, log = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-        return shares.groupBy("host", "node").agg(
+        return shares.groupBy("branch").agg(
             all_.alias("pages"), F.count(F.lit(1)).alias("ways"),
             F.when(all_ > 1, 1 - log / (all_ * F.log(all_))).otherwise(1.0).alias(kind))
 
@@ -227,8 +228,8 @@ def site_tree(nodes: DataFrame) -> DataFrame:
     weight = F.pow(F.lit(CONTENT_SHARE), F.col("ways"))
     # With one way of building it, what a node says is all there is to tell.
     said = F.when(F.col("ways") == 1, F.col("content")).otherwise((1 - weight) * F.col("style") + weight * F.col("content"))
-    return entropy("content").drop("ways").join(style, ["host", "node"]) \
-        .select("host", "node", "pages", said.alias("importance"))
+    return entropy("content").drop("ways").join(style, "branch") \
+        .select("branch", "pages", said.alias("importance"))
 
 
 def main_text(pages: DataFrame, stage: str, least: float = LEAST_IMPORTANCE) -> DataFrame:
@@ -246,17 +247,19 @@ def main_text(pages: DataFrame, stage: str, least: float = LEAST_IMPORTANCE) ->
     """
     read = save_table(parsed(pages).withColumn("row", F.monotonically_increasing_id())
                       .withColumn("host", host(F.col("url"))), f"{stage}/parsed")
-    seen = read.select("host", "whole", F.explode("nodes").alias("n")).select("host", "whole", "n.*").distinct()
-    # A host may hold any share of the pages: the rows of its nodes are dealt out.
-    salts = 16
+    branch = F.xxhash64("host", "node").alias("branch")
+    seen = read.select("host", "whole", F.explode("nodes").alias("n")).select("host", "whole", "n.*") \
+        .select(branch, "style", "content", "whole").distinct()
     template = (F.col("importance") < TEMPLATE_IMPORTANCE) & (F.col("pages") >= TEMPLATE_PAGES)
+    # A host may hold any share of the pages: the rows of its branches are dealt out.
+    salts = 16
     poor = site_tree(seen).where((F.col("importance") < least) | template).select(
-        "host", "node", template.alias("template"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")).alias("salt"))
-    held = read.select("row", "host", "marked", F.pmod("row", F.lit(salts)).alias("salt"),
-                       F.explode(F.array_distinct("blocks.node")).alias("node"))
-    removed = held.join(poor, ["host", "node", "salt"]).where(F.col("template") | ~F.col("marked")) \
-        .groupBy("row").agg(F.collect_set("node").alias("removed"))
+        "branch", template.alias("template"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")).alias("salt"))
+    held = read.select("row", "host", "marked", F.explode("nodes.node").alias("node")) \
+        .select("row", "marked", branch, "node", F.pmod("row", F.lit(salts)).alias("salt"))
+    # Stored, so that Spark knows its size before it would shuffle all texts to join it.
+    removed = save_table(held.join(poor, ["branch", "salt"]).where(F.col("template") | ~F.col("marked"))
+                         .groupBy("row").agg(F.collect_set("node").alias("removed")), f"{stage}/removed")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
     return read.join(removed, "row", "left").select("page_id", "url", F.array_join(left["text"], "\n\n").alias("text"))
 

@@ -77,9 +77,9 @@ def test_an_article_loses_only_its_template(spark):
 
 
 def test_importance(spark):
-    rows = [("h", 1, 0, i) for i in range(8)] + [("h", 2, 0, 5)] * 8 + [("h", 3, 0, i % 2) for i in range(4)] + [("g", 1, 0, 0)]
-    tree = main_text.site_tree(spark.createDataFrame(rows, "host string, node long, style long, content long"))
-    assert {(r[0], r[1]): round(r[3], 6) for r in tree.collect()} == {("h", 1): 1.0, ("h", 2): 0.0, ("h", 3): 0.5, ("g", 1): 1.0}
+    rows = [(1, 0, i) for i in range(8)] + [(2, 0, 5)] * 8 + [(3, 0, i % 2) for i in range(4)] + [(4, 0, 0)]
+    tree = main_text.site_tree(spark.createDataFrame(rows, "branch long, style long, content long"))
+    assert {r["branch"]: round(r["importance"], 6) for r in tree.collect()} == {1: 1.0, 2: 0.0, 3: 0.5, 4: 1.0}
 
 
 def test_no_pages(spark):
