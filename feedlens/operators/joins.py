@@ -37,3 +37,10 @@ def left_join(left: DataFrame, right: DataFrame, key: str = "ind") -> DataFrame:
 def inner_join(left: DataFrame, right: DataFrame, key: str = "ind") -> DataFrame:
     """Every pair of rows with equal non-NULL key."""
     return left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "inner")
+
+
+def anti_join(left: DataFrame, right: DataFrame, key: str = "ind") -> DataFrame:
+    """The left rows without a right row of equal non-NULL key; those with a NULL key all stay."""
+    keys = right.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("__key_r"))
+    return left.withColumn("__key_l", _spread_key(left, key)).join(keys, F.col("__key_l") == F.col("__key_r"), "left_anti") \
+        .drop("__key_l")

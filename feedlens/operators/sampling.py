@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlens.operators.ordered import with_position
+from feedlens.operators.ordered import add_slice, default_slices, with_position
+from feedlens.sources.lake import save_table
+from feedlens.workspace import run_folder
 
 
 def rows_at_offset(df: DataFrame, order: str, offset: int, count: int) -> DataFrame:
     """Rows at 0-based positions ``offset`` .. ``offset + count - 1`` of ``df`` ordered by ``order``.
 
-    ``order`` must be unique. All rows are numbered with :func:`with_position`,
-    so no task ever holds more than its own range of the table.
+    ``order`` must be unique. Rows are counted by slices of ``order``, and only
+    the slices that hold the wanted positions are read in full and sorted.
     """
-    positioned = with_position(df, order, "__pos")
-    return positioned.where(F.col("__pos").between(offset, offset + count - 1)).orderBy("__pos").drop("__pos")
+    cut = add_slice(df, order, default_slices(df))
+    held = cut.groupBy("__slice").agg(F.count(F.lit(1)).alias("n")).orderBy("__slice").collect()  # one row a slice
+    before, wanted, skipped = 0, [], 0
+    for s in held:
+        if before < offset + count and before + s["n"] > offset:
+            wanted.append(s["__slice"])
+        elif before < offset:
+            skipped += s["n"]
+        before += s["n"]
+    return cut.where(F.col("__slice").isin(wanted)).orderBy(order).offset(offset - skipped).limit(count).drop("__slice") \
+        if wanted else df.limit(0)
 
 
 def aligned_draws(spark: SparkSession, pins: DataFrame, others: dict[str, DataFrame], n: int, seed: int,
@@ -24,8 +35,10 @@ def aligned_draws(spark: SparkSession, pins: DataFrame, others: dict[str, DataFr
     Draw ``i`` picks the pin at position ``hash(seed, i) mod N`` of the pins
     ordered by key: a fixed function of (seed, i), so every layout gives the
     same draws. The other entities join on the drawn key, so samples still join.
+    The pins are read once, for their keys, which are stored.
     """
-    positioned = with_position(pins.select(F.col(pin_key).alias(key)), key)
+    keys = save_table(pins.select(F.col(pin_key).alias(key)), run_folder(spark, "aligned_draws"))
+    positioned = with_position(keys, key)
     total = positioned.agg(F.count(F.lit(1))).scalar()
     draws = spark.range(n).select(
         F.col("id").alias("draw"),

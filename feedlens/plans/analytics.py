@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from feedlens.functions import age_group, coordinates_ok, follower_tier, split_tags
-from feedlens.operators.aggregates import exact_median
-from feedlens.operators.cleaning import clean_pin
+from feedlens.functions import SENTINEL, age_group, coordinates_ok, follower_tier, split_tags
+from feedlens.operators.aggregates import exact_median, top_n_per_group
+from feedlens.operators.cleaning import clean_pin, nullify_sentinel
 from feedlens.operators.joins import inner_join, left_join
 from feedlens.operators.sampling import bernoulli_by_hash
 
@@ -198,3 +198,40 @@ def sampled_category_counts(raw_pins: DataFrame, fraction: float = 0.01, seed: i
     """
     sample = clean_pin(bernoulli_by_hash(raw_pins, fraction, seed))
     return sample.groupBy("category").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("posts_est"))
+
+
+def tags_used_together(pins: DataFrame) -> DataFrame:
+    """Pairs of tags on the same source pins, with their share of tagged pins and their lift.
+
+    Pairs are counted in each task before they are shuffled; a tag's pins follow from pairing it with itself.
+    """
+    tags = F.array_sort(F.array_distinct(split_tags(F.when(F.col("tag_list") != SENTINEL, F.col("tag_list")))))
+    listed = pins.select(tags.alias("tags")).where(F.size("tags") > 0)
+    pairs = listed.select("tags", F.explode("tags").alias("tag_a")) \
+        .select("tag_a", F.explode(F.filter("tags", lambda t: t >= F.col("tag_a"))).alias("tag_b")) \
+        .groupBy("tag_a", "tag_b").agg(_count("pins"))
+    single = pairs.where("tag_a = tag_b").select(F.col("tag_a").alias("tag"), F.col("pins").alias("with"))
+    total = listed.agg(F.count(F.lit(1))).scalar()
+    both = pairs.where("tag_a <> tag_b").join(single.withColumnsRenamed({"tag": "tag_a", "with": "with_a"}), "tag_a") \
+        .join(single.withColumnsRenamed({"tag": "tag_b", "with": "with_b"}), "tag_b")
+    return both.select("tag_a", "tag_b", "pins", (F.col("pins") / total).alias("support"),
+                       (F.col("pins") * total / (F.col("with_a") * F.col("with_b"))).alias("lift"))
+
+
+def category_keywords(pins: DataFrame, most: int = 20) -> DataFrame:
+    """The words that are most particular to each category: frequent in its pins and rarer in all.
+
+    Words and categories are compared in lower case, and a pin counts once for each of its words.
+    Words up to rank ``most`` are kept, ties included.
+    """
+    pins = nullify_sentinel(pins)
+    text = F.lower(F.concat_ws(" ", "title", "description"))
+    words = F.filter(F.array_distinct(F.split(text, "[ \\t\\n\\r]+")), lambda w: w != "")
+    listed = pins.where(F.col("category").isNotNull()).select(F.lower("category").alias("category"), words.alias("words"))
+    held = listed.groupBy("category").agg(_count("own"))  # one row for each category
+    counts = listed.select("category", F.explode("words").alias("word")).groupBy("category", "word").agg(_count("pins"))
+    overall = counts.groupBy("word").agg(F.sum("pins").alias("all"))
+    share = F.col("pins") / F.col("own")
+    score = share * F.log(share / (F.col("all") / held.agg(F.sum("own")).scalar()))
+    scored = counts.join(held, "category").join(overall, "word").select("category", "word", "pins", score.alias("score"))
+    return top_n_per_group(scored, ["category"], F.desc("score"), most, "rank")

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
-from feedlens.plans import analytics, quality, reports
+from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user, nullify_sentinel
+from feedlens.plans import analytics, quality, reports, upkeep
 from feedlens import schemas
 from feedlens.operators import sampling
 from feedlens.sources import extract, stream, topics
-from feedlens.sources.lake import read_feed, read_source, save_table, table_path
+from feedlens.sources.lake import read_feed, read_source, read_table, save_table, table_path
+from feedlens.sources.versions import TableSet
 from feedlens.workspace import run_folder, use_utc
 
 
@@ -181,6 +182,36 @@ sampled_category_counts = _job("sampled_category_counts", analytics.sampled_cate
                                write=False)
 
 
+
+
+def tags_used_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tags on the same source pins, with their share of tagged pins and their lift."""
+    return analytics.tags_used_together(_sources(spark, root)["pin"])
+
+
+def category_keywords(spark: SparkSession, root: str, most: int = 20) -> DataFrame:
+    """The words that are most particular to each category of the archived pins."""
+    return analytics.category_keywords(read_table(spark, root, "pin_archive"), most)
+
+
+# Upkeep of stored tables.
+anonymous_event_release = _job("anonymous_event_release", upkeep.anonymous_events, ("pin", "geo", "user"))
+
+
+def purge_underage_events(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Delete all events of users under 18 from the clean tables in ``lake``; return the clean pins that are left.
+
+    The tables are made from the landed feeds where ``lake`` has none yet.
+    """
+    tables = TableSet(spark, lake or run_folder(spark, "purge_underage_events"))
+    if "pin" not in tables:
+        for entity, clean in clean_feeds(spark, root).items():
+            tables.write(entity, clean)
+        tables.publish()
+    upkeep.purge_underage(tables)
+    return tables.read("pin")
+
+
 # Sources and sinks.
 def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return _inputs(spark, root, ("sources",))[0]
@@ -278,6 +309,15 @@ def near_duplicate_descriptions(spark: SparkSession, root: str, threshold: float
     return pairs.select(F.col("id_a").alias("index_a"), F.col("id_b").alias("index_b"), "similarity")
 
 
+def repost_groups(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Source pins whose descriptions are near copies of each other, gathered in groups with their first pin."""
+    from feedlens.operators.similarity import near_duplicate_groups
+    pins, folder = nullify_sentinel(_sources(spark, root)["pin"].select("index", "description")), run_folder(spark, "repost_groups")
+    groups = near_duplicate_groups(pins, "index", "description", folder, threshold)
+    return save_table(groups.select(F.col("id").alias("index"), F.col("group").alias("group_index"),
+                                    F.col("size").alias("group_size")), f"{folder}/groups")
+
+
 def geo_location_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Regions of posting locations found by k-means on the globe."""
     from feedlens.operators.learning import location_clusters

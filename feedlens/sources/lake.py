@@ -1,4 +1,4 @@
-"""Lake tables: one Parquet dataset per table under a root folder."""
+"""Lake tables: one Parquet dataset per table under a root folder, and tables that others store in their formats."""
 
 from __future__ import annotations
 
@@ -18,6 +18,35 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+#: What an empty cell without quotes reads as on its way to NULL; two characters that no text may hold.
+_ABSENT = "\uffff\uffff"
+#: What keeps every text as it is: quoted line breaks and quotes, outer blanks, and empty text apart from NULL.
+TEXT_OPTIONS = {
+    "csv": {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": _ABSENT, "emptyValue": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "json": {"ignoreNullFields": "false"},
+}
+
+
+def read_stored(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None,
+                options: dict | None = None) -> DataFrame:
+    """The table stored at ``path`` in the format ``fmt``: ``parquet``, ``orc``, ``json`` (lines), ``csv`` or any other.
+
+    Formats without types of their own need ``schema`` to give the columns theirs; without
+    it they are inferred. ``options`` go before the defaults, which keep texts unchanged.
+    """
+    reader = spark.read.format(fmt).options(**{**TEXT_OPTIONS.get(fmt, {}), **(options or {})})
+    return (reader.schema(schema) if schema is not None else reader).load(path)
+
+
+def write_stored(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Store a table so that :func:`read_stored` gives back every value."""
+    options = dict(TEXT_OPTIONS.get(fmt, {}))
+    if fmt == "csv":
+        options.update(nullValue="", emptyValue='""')  # an empty cell without quotes is NULL
+    df.write.format(fmt).options(**options).mode(mode).save(path)
+
+
 def read_feed(spark: SparkSession, root: str, entity: str, partitions=None) -> DataFrame:
     """A landed feed (``pin``, ``geo`` or ``user``) with its declared schema.
 

@@ -8,15 +8,23 @@ under the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens import schemas
-from feedlens.sources.lake import stream_glob
+from feedlens.operators.ordered import value_periods
+from feedlens.plans import serving
+from feedlens.plans.jobs import clean_feeds
+from feedlens.sources.lake import save_table, stream_glob
 from feedlens.sources.stream import read_keyed_stream
+from feedlens.sources.versions import TableSet
 from feedlens.streaming import stateful
+from feedlens.streaming.decode import clean_records
 from feedlens.streaming.ingest import (IngestLayout, read_table, start_entity_ingest, start_rejects)
-from feedlens.streaming.sinks import append_to_table, read_changelog, run_to_end, update_changelog
+from feedlens.streaming.sinks import (append_to_named_table, append_to_table, read_changelog, run_to_end,
+                                      update_changelog)
 from feedlens.workspace import allow_repeated_json_keys, run_folder, use_utc
 
 CLEAN_SCHEMAS = {"pin": schemas.CLEAN_PIN, "geo": schemas.CLEAN_GEO, "user": schemas.CLEAN_USER}
@@ -68,7 +76,7 @@ def _changelog_job(job: str, build, keys):
     def run(spark: SparkSession, root: str) -> DataFrame:
         records, folder = _open(spark, root, job)
         result = build(records)
-        run_to_end(update_changelog(result, f"{folder}/log", f"{folder}/checkpoint"))
+        run_to_end(update_changelog(result, f"{folder}/log", f"{folder}/checkpoint", keys=keys))
         return _stored_or_empty(spark, f"{folder}/log", result.schema,
                                 lambda p: read_changelog(spark, p, keys))
     run.__name__ = job
@@ -76,22 +84,65 @@ def _changelog_job(job: str, build, keys):
     return run
 
 
-def _latest_pins(records: DataFrame) -> DataFrame:
+stream_counts_per_minute = _changelog_job("stream_counts_per_minute", stateful.counts_per_minute,
+                                          ["window_start", "partitionKey"])
+stream_running_category_counts = _changelog_job("stream_running_category_counts", stateful.running_category_counts,
+                                                ["category"])
+
+
+def latest_records(records: DataFrame, entity: str, folder: str) -> DataFrame:
+    """The keyed table of ``entity`` under ``folder``, after all that has arrived since its last run is merged into it.
+
+    Per posting event it holds the clean record with the largest sequence number, ``last_sequence``.
+    """
+    spark, order = records.sparkSession, stateful.sequence_value("last_sequence")
+    keyed = stateful.keyed_records(records, entity)
+    run_to_end(update_changelog(keyed, f"{folder}/{entity}", f"{folder}/{entity}_checkpoint", keys=["ind"], order=order))
+    return _stored_or_empty(spark, f"{folder}/{entity}", keyed.schema, lambda p: read_changelog(spark, p, ["ind"], order))
+
+
+def latest_pin_per_ind(spark: SparkSession, root: str) -> DataFrame:
     """Keyed pin table: per posting event, the clean pin record with the largest sequence number."""
-    return stateful.latest_per_ind(records, "pin")
+    records, folder = _open(spark, root, "latest_pin_per_ind")
+    return latest_records(records, "pin", folder)
 
 
-def _latest_users(records: DataFrame) -> DataFrame:
+def latest_user_per_ind(spark: SparkSession, root: str) -> DataFrame:
     """Keyed user table: per posting event, the clean user record with the largest sequence number."""
-    return stateful.latest_per_ind(records, "user")
+    records, folder = _open(spark, root, "latest_user_per_ind")
+    return latest_records(records, "user", folder)
 
 
-latest_pin_per_ind = _changelog_job("latest_pin_per_ind", _latest_pins, ["ind"])
-latest_user_per_ind = _changelog_job("latest_user_per_ind", _latest_users, ["ind"])
-stream_counts_per_minute = _changelog_job("stream_counts_per_minute", stateful.counts_per_minute,
-                                          ["window_start", "partitionKey"])
-stream_running_category_counts = _changelog_job("stream_running_category_counts", stateful.running_category_counts,
-                                                ["category"])
+def current_posting_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Serving table with one up-to-date row for each posting event, from the landed feeds and the stream.
+
+    With ``out``, a lasting folder, a later run reads only what has arrived on the stream since, and
+    replaces the table as a whole; without anything new it stays as it is.
+    """
+    records, fresh = _open(spark, root, "current_posting_events")
+    folder = out or fresh
+    streamed = {e: latest_records(records, e, f"{folder}/latest") for e in ("pin", "geo", "user")}
+    tables = TableSet(spark, f"{folder}/serving")
+    tables.write("posting_events", serving.current_events(clean_feeds(spark, root), streamed))
+    tables.publish()
+    return tables.read("posting_events")
+
+
+def stream_named_tables(spark: SparkSession, root: str, names: dict[str, str] | None = None,
+                        checkpoints: str | None = None) -> DataFrame:
+    """Append clean pins, locations and users to three catalog tables; rows per entity and posting event.
+
+    ``names`` maps ``pin``, ``geo`` and ``user`` to table names, by default new ones. Give ``checkpoints``,
+    a lasting folder, with names that are to be continued.
+    """
+    records, fresh = _open(spark, root, "stream_named_tables")
+    names = names or {e: f"{e}_records_{fresh.rsplit('/', 1)[-1]}" for e in ("pin", "geo", "user")}
+    for _ in range(2):  # the second start finds nothing new, as after any restart
+        run_to_end(*[append_to_named_table(clean_records(records, e), name, f"{checkpoints or fresh}/{e}")
+                     for e, name in names.items()])
+    held = [spark.table(name).groupBy("ind").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(e).alias("entity"), "ind", "rows") for e, name in names.items()]
+    return reduce(DataFrame.unionByName, held)
 
 
 def _append_job(job: str, build):
@@ -140,8 +191,26 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_duplicate_resends(spark: SparkSession, root: str) -> DataFrame:
-    """Each repeated stream record with the first record of its group and the delay."""
-    return stateful.duplicate_resends(_records(spark, root))
+    """Each repeated stream record with the first record of its group and the delay.
+
+    The stream appends a short identity of each record to a table. The report is made from that table, so a
+    first record that arrives late is still found.
+    """
+    records, folder = _open(spark, root, "stream_duplicate_resends")
+    sent = stateful.identities(records)
+    run_to_end(append_to_table(sent, f"{folder}/table", f"{folder}/checkpoint"))
+    return stateful.duplicate_resends(_stored_or_empty(spark, f"{folder}/table", sent.schema, spark.read.parquet))
+
+
+def poster_follower_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each poster's follower count as periods of equal counts, from the pins on the stream."""
+    order = F.struct(stateful.ARRIVAL, stateful.sequence_value())
+    pins = clean_records(_records(spark, root), "pin", keep=["sequenceNumber", stateful.ARRIVAL]) \
+        .where("poster_name is not null and follower_count is not null")
+    periods = value_periods(pins, "poster_name", order, "follower_count", stateful.ARRIVAL, "sequenceNumber")
+    return save_table(periods.select(F.col("first").alias("first_sequence"), "poster_name", "follower_count", "valid_from",
+                                     "valid_to", F.col("rows").alias("pins")),
+                      f"{run_folder(spark, 'poster_follower_history')}/history")
 
 
 def stream_out_of_order_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -4,13 +4,16 @@ Append tables use Spark's file sink, whose metadata log makes every
 micro-batch land exactly once across restarts. Keyed results (running counts,
 latest record per key) are kept as a change log: each micro-batch writes the
 rows whose value changed into its own ``batch=<id>`` folder, overwriting it on
-a retry, and the current table is, per key, the row of the highest batch.
+a retry, and the current table is, per key, the row of the highest batch. Now and
+then the whole table is written too, and older batches are no longer read.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -68,29 +71,81 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, name: str | N
     return _trigger(writer, once, every).start(path)
 
 
-def changelog_writer(path: str):
-    """A ``foreachBatch`` function writing each batch's changed rows to ``path/batch=<id>``."""
+def append_to_named_table(stream: DataFrame, name: str, checkpoint: str, once: bool = True, fmt: str = "parquet",
+                          every: str | None = None) -> StreamingQuery:
+    """Append a stream to the catalog table ``name``, which is created when missing.
+
+    As with :func:`append_to_table`, a restart on the same checkpoint neither
+    loses nor repeats rows, and a changed column type is refused before writing.
+    """
+    spark = stream.sparkSession
+    if spark.catalog.tableExists(name):
+        check_additive(spark.table(name).schema, stream.schema)
+    writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, once, every).toTable(name)
+
+
+def _log_rows(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The rows of a change log that its current table follows from: the last base and the changes since.
+
+    With ``before``, the state that the log had before that batch.
+    """
+    log = spark.read.parquet(path)
+    found = {(kind, int(batch)) for kind, batch in re.findall(r"kind=(base|change)/batch=(\d+)/", "\n".join(log.inputFiles()))}
+    changes = [b for kind, b in found if kind == "change" and (before is None or b < before)]
+    # A base is whole once the changes of its own batch, written after it, are there.
+    start = max((b for kind, b in found if kind == "base" and b <= max(changes, default=-1)), default=0)
+    rows = log.where((F.col("batch") == start) | ((F.col("kind") == "change") & (F.col("batch") > start)))
+    return rows if before is None else rows.where(F.col("batch") < before)
+
+
+def _latest(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """Per key (NULL equal to NULL), the row that comes last in ``order``."""
+    values = [c for c in rows.columns if c not in keys and c not in ("kind", "batch")]
+    best = F.max_by(F.struct(*values), order).alias("__row")
+    return rows.groupBy(*keys).agg(best).select(*keys, "__row.*").select(*[c for c in rows.columns if c in (*keys, *values)])
+
+
+def _by_batch() -> Column:
+    return F.struct("batch", "kind")  # a base comes before the changes of its own batch
+
+
+def changelog_writer(path: str, keys: list[str] | None = None, order: Column | None = None, every: int = 20):
+    """A ``foreachBatch`` function writing each batch's changed rows to ``path/kind=change/batch=<id>``.
+
+    With ``keys``, the table as it stands is written to ``kind=base`` at each ``every``-th batch,
+    so a reader never scans more than ``every`` batches. With ``order``, only the
+    last row of each key in a batch is written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if keys and batch_id and batch_id % every == 0:
+            rows = _log_rows(batch.sparkSession, path, batch_id)
+            _latest(rows, keys, _by_batch() if order is None else order) \
+                .write.mode("overwrite").parquet(f"{path}/kind=base/batch={batch_id}")
+        changed = batch if order is None else _latest(batch, keys, order)
+        changed.write.mode("overwrite").parquet(f"{path}/kind=change/batch={batch_id}")
     return write
 
 
 def update_changelog(stream: DataFrame, path: str, checkpoint: str, once: bool = True,
-                     name: str | None = None, every: str | None = None) -> StreamingQuery:
-    """Run a keyed stateful stream in update mode into a change log at ``path``."""
+                     name: str | None = None, every: str | None = None, keys: list[str] | None = None,
+                     order: Column | None = None) -> StreamingQuery:
+    """Keep a keyed table as a change log at ``path``.
+
+    The stream is a keyed aggregation, whose changed rows are written after
+    each batch, or, with ``order``, plain rows, of which each key's last is the
+    table's. Plain rows need no state, however many keys there are.
+    """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(changelog_writer(path))
+        .foreachBatch(changelog_writer(path, keys, order))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, once, every).start()
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current keyed table: per key (NULL equal to NULL), the row of the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*values), F.col("batch")).alias("__row")
-    return log.groupBy(*keys).agg(latest).select(*keys, "__row.*").select(*[c for c in log.columns if c != "batch"])
+def read_changelog(spark: SparkSession, path: str, keys: list[str], order: Column | None = None) -> DataFrame:
+    """The current keyed table: per key (NULL equal to NULL), the row of the latest batch, or the last in ``order``."""
+    return _latest(_log_rows(spark, path), keys, _by_batch() if order is None else order)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

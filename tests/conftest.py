@@ -14,7 +14,8 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["pin_source", "geo_source", "user_source", "pin_feed", "geo_feed", "user_feed", "stream_records"]
+TABLES = ["pin_source", "geo_source", "user_source", "pin_feed", "geo_feed", "user_feed", "stream_records",
+          "pin_archive"]
 
 
 def data_dir(scale: str) -> str:
