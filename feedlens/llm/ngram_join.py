@@ -1,10 +1,11 @@
 """Documents whose sets of word runs are alike, joined through a matrix of tokens and groups.
 
-Documents with one set are one node. Nodes that a common, central leader links
-to form groups, and the matrix holds the tokens of each group's union. A node
-meets a group only at a token of both, and opens it only if the tokens that
-are known to differ there leave room for the wanted overlap; then it is compared
-with the members. Tokens are ordered by how common they are, rarest first: of two
+Documents with one set are one node. Nodes that meet a common, central leader often
+enough form a group, linked with it or not, and the matrix holds the tokens of each
+group's union. A node meets a group only at a token of both, and opens it only if
+the tokens that are known to differ there leave room for the wanted overlap; then it
+is compared with the members. Members and those who open their group are compared in
+blocks, so near copies that don't link, of which there may be many, make few rows. Tokens are ordered by how common they are, rarest first: of two
 sets that are alike enough, the first few tokens of each have several in common, so
 only these are stored, and unlike texts that meet at one token by chance open
 nothing. Every pair that reaches the threshold is found.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
 
-from feedlens.llm.components import connected
+from feedlens.operators.components import connected
 from feedlens.llm.words import find_words, mixed, runs_of, slices
 from feedlens.sources.lake import save_table
 
@@ -29,6 +30,7 @@ COUNTERS = 1 << 22
 _CHUNKS = 64
 _MEETINGS = 3  # tokens that two texts have in common among their first ones, if the threshold ensures as many
 _PARITY = 8  # 64-bit numbers in the short form of a parity sketch
+_BLOCK = 256  # nodes that are compared with as many others at once
 
 
 def token_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -96,6 +98,45 @@ def _pair(one: str, other: str, threshold: int) -> tuple[Column, Column]:
     return alike, (100 + threshold) * differ - (100 - threshold) * (n + m)
 
 
+def _blocks(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """``(group, name)``: the rows of each group as lists of about ``_BLOCK`` nodes at most."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / _BLOCK)).alias("block")
+    return rows.join(sizes, group).groupBy(F.col(group).alias("group"), block) \
+        .agg(F.collect_list(F.struct("node", "linked", "n", "parity")).alias(name)).drop("block")
+
+
+def _close_in_blocks(members: DataFrame, seekers: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of a group and nodes that opened it whose sketches leave room for the threshold.
+
+    Pairs that are ``linked`` through others already are left out.
+    """
+    def columns(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+        cells = lists.flatten()
+        ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy())
+        parity = cells.field("parity").flatten().to_numpy().reshape(-1, _PARITY)
+        return np.r_[0, ends], *(cells.field(c).to_numpy() for c in ("node", "linked", "n")), parity
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (at, *own), (to, *other) = columns(batch["members"]), columns(batch["seekers"])
+            one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for i in range(batch.num_rows):
+                node, linked, n, parity = (x[at[i]:at[i + 1], None] for x in own)
+                seeker, its, m, sketch = (x[None, to[i]:to[i + 1]] for x in other)
+                room = (linked != its) & (100 * np.minimum(n, m) >= threshold * np.maximum(n, m))
+                if room.any():
+                    differ = np.bitwise_count(parity ^ sketch).sum(2, dtype=np.int64)
+                    x, y = np.nonzero(room & ((100 + threshold) * differ <= (100 - threshold) * (n + m)))
+                    one.append(node[x, 0])
+                    two.append(seeker[0, y])
+            a, b = np.concatenate(one), np.concatenate(two)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return _blocks(members, "group", "members").join(_blocks(seekers, "other", "seekers"), "group") \
+        .select("members", "seekers").mapInArrow(compare, "a long, b long").distinct()
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
     """The node pairs that their whole sketches leave room for: short ones tell nothing of long texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,27 +277,28 @@ def linked_rows(docs: DataFrame, stage: str, width: int, threshold: int) -> Data
     def often(met: DataFrame, *pair: Column) -> DataFrame:
         return met.groupBy(*pair).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= meetings).drop("times")
 
-    led = often(shared.where("node <> leader"), F.col("node").alias("a"), F.col("leader").alias("b"))
+    led = save_table(often(shared.where("node <> leader"), F.col("node").alias("a"), F.col("leader").alias("b")),
+                     f"{stage}/leaders")
     edges = save_table(_verified(close(led), rows, nodes, width, threshold, f"{stage}/led"),
                        f"{stage}/first")
-    groups = connected(edges, f"{stage}/groups")
-    member = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
+    linked = connected(edges, f"{stage}/groups")
+    # The first leader that a node meets often gives its group; one that meets none is a group of its own.
+    first = led.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("leader"))
+    members = save_table(nodes.join(linked, "node", "left").join(first, "node", "left").select(
+        "node", F.coalesce("leader", "node").alias("group"), F.coalesce("component", "node").alias("linked"), "n",
+        F.array(*[f"p{i}" for i in range(_PARITY)]).alias("parity")), f"{stage}/members")
 
     # The matrix: for each token and group the least that its members are known to differ by, and their sizes.
-    placed = shared.join(member, "node")
+    placed = shared.join(members.select("node", "group"), "node")
     matrix = placed.groupBy("token", F.col("group").alias("other")).agg(
-        F.min("slack").alias("least"), F.min("n").alias("smallest"), F.max("n").alias("largest"))
+        F.min("slack").alias("least"), F.min("n").alias("smallest"), F.max("n").alias("largest"),
+        F.count(F.lit(1)).alias("holders"))
     # Of the tokens before a pair's last counted meeting, all but the earlier meetings differ.
     room = F.col("slack") + F.col("least") <= 2 * (meetings - 1) * (100 + threshold)
     fits = (100 * F.col("n") >= threshold * F.col("smallest")) & (100 * F.col("largest") >= threshold * F.col("n"))
-    opened = often(placed.join(matrix, "token").where((F.col("group") != F.col("other")) & room & fits),
-                   F.col("node").alias("a"), F.col("other"))
-    # Members are compared by their sketches as the group opens, so only close ones are written down.
-    alike, excess = _pair("x", "y", threshold)
-    seekers = opened.join(nodes, F.col("a") == F.col("node")).alias("x")
-    members = nodes.join(member, "node").withColumnRenamed("group", "own").alias("y")
-    met = seekers.join(members, (F.col("x.other") == F.col("y.own")) & alike & (excess <= 0)) \
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    others = (F.col("group") != F.col("other")) | (F.col("holders") > 1)  # a node is no one to meet for itself
+    opened = often(placed.join(matrix, "token").where(others & room & fits), F.col("node"), F.col("other"))
+    met = _close_in_blocks(members, opened.join(members, "node"), threshold)
     more = _verified(met, rows, nodes, width, threshold, f"{stage}/met")
     final = connected(edges.union(more), f"{stage}/components")
 

@@ -16,8 +16,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedlens.llm import (byte_bpe, chat_perspectives, components, fingerprints, id_files, ngram_join, packing,
+from feedlens.llm import (byte_bpe, chat_perspectives, fingerprints, id_files, ngram_join, packing,
                           piece_counts, quality_model, quality_rules, substring_dedup, word_ids)
+from feedlens.operators import components
 from feedlens.workspace import run_folder
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -106,6 +107,32 @@ def test_ngram_join_equals_brute_force(spark, docs, rows, width, threshold):
     assert len(set(component)) < len(sets) - 8
 
 
+def test_near_copies_that_do_not_link_form_few_groups(spark):
+    """Copies of a text with three words changed in each: few reach the threshold, all meet one leader."""
+    rnd = random.Random(4)
+    text = [f"w{rnd.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for i in range(300):
+        own = list(text)
+        for at in rnd.sample(range(200), 3 if i % 3 else 1):
+            own[at] = f"c{i}-{at}"
+        texts.append(" ".join(own))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = run_folder(spark, "test")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.linked_documents(df, folder, 4, 90).collect()}
+    sets = [{t[i:i + 4] for i in range(197)} for t in (tuple(x.split(" ")) for x in texts)]
+    least = list(range(300))
+    for _ in range(20):
+        for i in range(300):
+            for j in range(i):
+                if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+                    least[i] = least[j] = min(least[i], least[j])
+        if all(least[least[i]] == least[i] for i in range(300)):
+            break
+    assert got == dict(enumerate(least)) and len(set(least)) > 10
+    assert spark.read.parquet(f"{folder}/members").select("group").distinct().count() < 10
+
+
 def test_chains_are_one_component(spark):
     shuffled = [random.Random(seed).sample(range(n), n) for seed, n in ((1, 10), (2, 10), (3, 100))]
     for path in ([0, 1, 2, 3], *shuffled):
