@@ -114,7 +114,7 @@ def _close_in_blocks(members: DataFrame, seekers: DataFrame, threshold: int) ->
     def columns(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
         cells = lists.flatten()
         ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy())
-        parity = cells.field("parity").flatten().to_numpy().reshape(-1, _PARITY)
+        parity = cells.field("parity").flatten().to_numpy().view(np.uint64).reshape(-1, _PARITY)  # unsigned, to count bits
         return np.r_[0, ends], *(cells.field(c).to_numpy() for c in ("node", "linked", "n")), parity
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
