@@ -17,8 +17,14 @@ from feedlens.sources.lake import read_table, save_table
 from feedlens.workspace import run_folder
 
 
+def whole_texts(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time: larger batches take much memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from the labelled ones, does not reject."""
+    whole_texts(spark)
     model = quality_model.train(docs, read_table(spark, sf_dir, "labels"), run_folder(spark, "good_documents"))
     return docs.where(quality_model.scorer(model)("text") >= LEAST_QUALITY)
 
@@ -33,6 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is judged by its own text, also where ids repeat or are missing.
     """
+    whole_texts(spark)
     return ngram_join.one_of_each(docs, run_folder(spark, "one_of_each_group"), width=5, threshold=80)
 
 
@@ -41,6 +48,7 @@ def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts that lose nothing stay as they are, white space included.
     """
+    whole_texts(spark)
     cleaned = substring_dedup.without_repeats(docs, run_folder(spark, "first_passages"))
     shorter = F.col("__n_removed") > 0
     left = cleaned.where(~shorter | (F.col("__n_removed") < F.col("__n_words")))
@@ -52,6 +60,7 @@ def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's tokens in sequences of 2048."""
+    whole_texts(spark)
     definition = word_ids.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.token_pieces(docs, definition, SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS, run_folder(spark, "packed"))
