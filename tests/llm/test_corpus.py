@@ -194,6 +194,14 @@ def test_packing_places_every_piece_once(docs, rows, tokenizer, spark):
     assert len(sequences) <= -(-total // 64) + 2
 
 
+def test_token_memory_stays_within_its_limit(tokenizer, monkeypatch):
+    monkeypatch.setattr(word_ids, "MOST_BYTES", 50_000)
+    memory = word_ids.ChunkIds(tokenizer)
+    texts = [f"word{i} {'long' * 40}{i} x{i}!" for i in range(500)]
+    assert [memory.of(t) for t in texts] == [packed_ids(ids) for ids in library_ids(tokenizer, texts)]
+    assert len(memory) + len(memory.stems) < 300 and max(map(len, memory)) <= word_ids.LONGEST_KEPT
+
+
 def test_plans_fix_perfect_pairs_first():
     slots = packing.plan_slots({60: 3, 40: 2, 39: 1, 100: 1, 1: 1}, 100)
     assert sum(s[2] - s[1] for s in slots) == 8
