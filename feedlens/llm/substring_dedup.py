@@ -129,8 +129,10 @@ def without_repeats(docs: DataFrame, stage: str, width: int = 20) -> DataFrame:
     windows = dealt.join(seeds, "__doc").mapInArrow(find_windows, "window long, __doc long")
     firsts = windows.groupBy("window").agg(F.min("__doc").alias("__doc")) \
         .groupBy("__doc").agg(F.collect_list("window").alias("__firsts"))
+    # Not to be repeated: a filter on the outcome would otherwise be moved below it and clean every text once more.
+    once = clean.asNondeterministic()
     cleaned = dealt.join(seeds, "__doc", "left").join(firsts, "__doc", "left") \
-        .withColumn("__clean", clean("text", "__anchors", "__firsts"))
+        .withColumn("__clean", once("text", "__anchors", "__firsts"))
     return cleaned.select(*docs.columns, F.col("__clean.n_words").alias("__n_words"),
                           F.col("__clean.n_removed").alias("__n_removed"), F.col("__clean.kept").alias("__kept"))
 
