@@ -24,7 +24,7 @@ from feedlens.llm.words import slices
 from feedlens.sources.lake import save_table
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-SLOT = "length long, first long, upto long, copies long, sequence long, at long"
+SLOT = ["__length", "first", "upto", "copies", "sequence", "at"]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -156,7 +156,9 @@ def pack(pieces: DataFrame, capacity: int, stage: str) -> DataFrame:
                         f"{stage}/pieces")
     counted = stored.groupBy("length", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     sizes = {r["length"]: r["n"] for r in counted.groupBy("length").agg(F.sum("__n").alias("n")).collect()}
-    slots = spark.createDataFrame(plan_slots(sizes, capacity), SLOT).withColumnRenamed("length", "__length")
+    # As an Arrow table, which needs no Python workers to be read.
+    columns = zip(*plan_slots(sizes, capacity)) if sizes else [[]] * len(SLOT)
+    slots = spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in columns], SLOT))
     before = Window.partitionBy("length").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counted.select("length", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     within = Window.partitionBy("length", "__bucket").orderBy("doc_id", "piece")
