@@ -72,3 +72,13 @@ def test_schema_change_must_be_additive():
     changed = T.StructType([T.StructField("ind", T.LongType()), T.StructField("title", T.StringType())])
     with pytest.raises(ValueError):
         check_additive(old, changed)
+
+
+def test_orphans_come_from_one_aggregation(spark):
+    """Repeated and NULL keys; no join, which would hold and sort all keys of two feeds in its tasks."""
+    landed = {"pin": ("index", [1, 1, 2, 3, None]), "geo": ("ind", [1, 4, 4, None]), "user": ("ind", [1, 2, 5])}
+    got = quality.orphan_feed_records({e: spark.createDataFrame([(k,) for k in keys], f"{name} long")
+                                       for e, (name, keys) in landed.items()})
+    assert sorted(map(tuple, got.collect())) == [
+        ("geo", "pin", 4, 2), ("pin", "geo", 2, 1), ("pin", "geo", 3, 1), ("pin", "user", 3, 1), ("user", "pin", 5, 1)]
+    assert "Join" not in _plan(got)
