@@ -7,23 +7,24 @@ keeps the ids of the short chunks it has met; others go through the library.
 
 from __future__ import annotations
 
-import re
 import struct
 import sys
-import unicodedata
+from codecs import charmap_decode
 
 from pyspark import cloudpickle
 
 from feedlens.llm.words import kept_in_worker
 
-#: Bytes that the chunks kept in a worker may take; all are forgotten when there are more.
+#: Bytes that the chunks kept in a worker may take. At half of them the chunks become the older ones, and those that were
+#: older before and have not come again are forgotten.
 MOST_BYTES = 80 << 20
 #: Longer chunks are not kept: they hardly ever come again.
 LONGEST_KEPT = 64
 _ENTRY = 220  # what an entry takes besides its text and ids: two objects and their place in the table
 
-# A run of Latin letters, each composed and one letter in lower case too, perhaps with ASCII marks but no apostrophe behind.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ž]+)([!-&(-/:-@[-`{-~]*)")
+# Composed Latin letters that are one letter in lower case too, and the ASCII marks but the apostrophe.
+_LATIN = frozenset(c for c in map(chr, range(0x41, 0x17F)) if c.isalpha() and c not in "ªµºİ")
+_MARKS = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c != "'")
 
 
 class ChunkIds(dict):
@@ -38,15 +39,18 @@ class ChunkIds(dict):
         self.model = self.whole.model
         visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # How the vocabulary spells each byte of a letter of two bytes: found from the library itself.
-        self.spelling = {ord(c): visible.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x17F))}
+        spelling = {b: v for c in map(chr, range(0x80, 0x180)) for b, v in zip(c.encode(), visible.pre_tokenize_str(c)[0][0])}
+        self.spelling = "".join(spelling.get(b, chr(b)) for b in range(256))
         self.stems: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.bytes = 0
 
     def keep(self, where: dict, text: str, ids: bytes) -> None:
         """Remember a short text's ids, within the limit."""
         if len(text) > LONGEST_KEPT:
             return
-        if self.bytes > MOST_BYTES:
+        if self.bytes > MOST_BYTES // 2:
+            self.older = self.stems | self
             self.clear()
             self.stems.clear()
             self.bytes = 0
@@ -54,25 +58,30 @@ class ChunkIds(dict):
         self.bytes += _ENTRY + len(text) + len(ids)
 
     def __missing__(self, chunk: str) -> bytes:
-        plain = _PLAIN.fullmatch(chunk)
-        if plain:
-            ids = self.stem(plain[1].lower()) + (self.stem(plain[2]) if plain[2] else b"")
-        else:
-            ids = self.ids(self.whole.encode(chunk, add_special_tokens=False).ids)
-        self.keep(self, chunk, ids)
-        return ids
-
-    def stem(self, word: str) -> bytes:
-        """One pre-token in lower case, straight through the library's merge model."""
-        ids = self.stems.get(word)
+        ids = self.older.get(chunk) or self.stems.get(chunk)
         if ids is None:
-            if unicodedata.is_normalized("NFC", word):
-                ids = self.ids([t.id for t in self.model.tokenize(word.translate(self.spelling))])
+            word = chunk.rstrip(_MARKS)
+            if not word or not _LATIN.issuperset(word):
+                ids = self.ids(self.whole.encode(chunk, add_special_tokens=False).ids)
+            elif chunk == (lower := word.lower()):
+                ids = self.merged(chunk)
             else:
-                ids = self.ids(self.whole.encode(word, add_special_tokens=False).ids)
-            self.keep(self.stems, word, ids)
+                marks = self[chunk[len(word):]] if len(word) < len(chunk) else b""
+                ids = self.get(lower) or self.stems.get(lower) or self.older.get(lower)
+                if ids is None:  # a new word: spellings with capitals or marks are kept once it comes again
+                    ids = self.merged(lower)
+                    self.keep(self.stems, lower, ids)
+                    return ids + marks
+                ids += marks
+        self.keep(self, chunk, ids)
         return ids
 
+    def merged(self, word: str) -> bytes:
+        """A word of Latin letters in lower case, straight through the library's merge model."""
+        if not word.isascii():
+            word = charmap_decode(word.encode(), "strict", self.spelling)[0]
+        return self.ids([t.id for t in self.model.tokenize(word)])
+
     @staticmethod
     def ids(values) -> bytes:
         return struct.pack(f"<{len(values)}I", *values)

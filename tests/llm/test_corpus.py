@@ -202,6 +202,24 @@ def test_token_memory_stays_within_its_limit(tokenizer, monkeypatch):
     assert len(memory) + len(memory.stems) < 300 and max(map(len, memory)) <= word_ids.LONGEST_KEPT
 
 
+def test_words_that_keep_coming_are_encoded_once(tokenizer, monkeypatch):
+    """However many words come a single time in between, in whatever spelling."""
+    monkeypatch.setattr(word_ids, "MOST_BYTES", 50_000)
+    encoded = []
+
+    class Counted(word_ids.ChunkIds):
+        def ids(self, values):
+            encoded.append(values)
+            return word_ids.ChunkIds.ids(values)
+
+    memory = Counted(tokenizer)
+    letters = "abcdefghij"
+    words = [a + b + c for a in letters for b in letters for c in letters]
+    texts = [f"éternel {w.title()}" for w in words]
+    assert [memory.of(t) for t in texts] == [packed_ids(ids) for ids in library_ids(tokenizer, texts)]
+    assert len(encoded) == len(words) + 1
+
+
 def test_plans_fix_perfect_pairs_first():
     slots = packing.plan_slots({60: 3, 40: 2, 39: 1, 100: 1, 1: 1}, 100)
     assert sum(s[2] - s[1] for s in slots) == 8
