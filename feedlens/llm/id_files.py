@@ -20,7 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.llm.key_ranges import deal_out, with_range
-from feedlens.llm.word_ids import chunk_ids
+from feedlens.llm.word_ids import ENCODED_BYTES, chunk_ids
+from feedlens.llm.words import slices
 
 LONGEST_CODE = 18
 BLOCK_IDS = 1 << 18
@@ -105,9 +106,8 @@ def _ids_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, end, before = chunk_ids(tokenizer), end_id.to_bytes(4, "little"), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [np.frombuffer(memory.of(t.as_py()) + end, "<u4") for t in part["text"]]
+            for part in slices(batch, most=ENCODED_BYTES):
+                ids = [np.frombuffer(own + end, "<u4") for own in memory.of_all(part["text"])]
                 total = np.cumsum([before, *map(len, ids)])
                 before = int(total[-1])
                 yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
 
-from feedlens.llm.word_ids import chunk_ids
+from feedlens.llm.word_ids import ENCODED_BYTES, chunk_ids
 from feedlens.llm.words import slices
 from feedlens.sources.lake import save_table
 
@@ -35,13 +35,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, end = chunk_ids(tokenizer), end_id.to_bytes(4, "little")
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most=ENCODED_BYTES)):
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = memory.of(text.as_py()) + end
+            for doc, own in zip(batch["doc_id"].to_pylist(), memory.of_all(batch["text"])):
+                ids = own + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at:at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                    held = ids[at:at + 4 * capacity]
+                    rows.append((doc, piece, at // 4, len(held) // 4, zlib.crc32(held)))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else
                                              [pa.array([], k) for k in kinds],

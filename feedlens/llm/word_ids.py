@@ -1,20 +1,29 @@
 """Token ids of whole texts by a ``tokenizers`` vocabulary that drops white space.
 
 Such a tokenizer never lets a token cross a blank, so the ids of a text are
-those of its blank-separated chunks, one after another. Each Python worker
-keeps the ids of the short chunks it has met; others go through the library.
+those of its blank-separated chunks, one after another. Many texts are encoded
+at once: each different chunk is looked up once for all of them, as a word and
+the marks after it. Each Python worker keeps the ids of the short words and
+other chunks it has met; new ones go through the library.
 """
 
 from __future__ import annotations
 
-import struct
+import re
 import sys
 from codecs import charmap_decode
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from feedlens.llm.words import kept_in_worker
 
+#: Texts are best encoded in slices of about so many bytes: the more at once, the more often a chunk comes again.
+ENCODED_BYTES = 8 << 20
 #: Bytes that the chunks kept in a worker may take. At half of them the chunks become the older ones, and those that were
 #: older before and have not come again are forgotten.
 MOST_BYTES = 80 << 20
@@ -23,12 +32,16 @@ LONGEST_KEPT = 64
 _ENTRY = 220  # what an entry takes besides its text and ids: two objects and their place in the table
 
 # Composed Latin letters that are one letter in lower case too, and the ASCII marks but the apostrophe.
-_LATIN = frozenset(c for c in map(chr, range(0x41, 0x17F)) if c.isalpha() and c not in "ªµºİ")
+_LATIN = "".join(c for c in map(chr, range(0x41, 0x17F)) if c.isalpha() and c not in "ªµºİ")
 _MARKS = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c != "'")
+_WORD = f"^(?P<word>[{_LATIN}]+)(?P<marks>[{re.escape(_MARKS)}]*)$"
 
 
 class ChunkIds(dict):
-    """The ids of a chunk as little-endian unsigned 32-bit integers, computed at first use."""
+    """The ids of marks and odd chunks as little-endian unsigned 32-bit integers, computed at first use.
+
+    ``stems`` has those of words of Latin letters in lower case.
+    """
 
     def __init__(self, definition: str):
         import os
@@ -36,7 +49,11 @@ class ChunkIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True
-        self.model = self.whole.model
+        self.words = Tokenizer(self.whole.model)
+        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        vocabulary = self.whole.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.whole.model.end_of_word_suffix)]] = True
         visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # How the vocabulary spells each byte of a letter of two bytes: found from the library itself.
         spelling = {b: v for c in map(chr, range(0x80, 0x180)) for b, v in zip(c.encode(), visible.pre_tokenize_str(c)[0][0])}
@@ -45,50 +62,67 @@ class ChunkIds(dict):
         self.older: dict[str, bytes] = {}
         self.bytes = 0
 
-    def keep(self, where: dict, text: str, ids: bytes) -> None:
-        """Remember a short text's ids, within the limit."""
-        if len(text) > LONGEST_KEPT:
-            return
+    def keep(self, where: dict, found: dict[str, bytes]) -> None:
+        """Remember the ids of a few short texts, within the limit."""
         if self.bytes > MOST_BYTES // 2:
             self.older = self.stems | self
             self.clear()
             self.stems.clear()
             self.bytes = 0
-        where[text] = ids
-        self.bytes += _ENTRY + len(text) + len(ids)
+        if max(map(len, found)) > LONGEST_KEPT:
+            found = {text: ids for text, ids in found.items() if len(text) <= LONGEST_KEPT}
+        where.update(found)
+        self.bytes += _ENTRY * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.older.get(chunk) or self.stems.get(chunk)
+        ids = self.older.get(chunk)
         if ids is None:
-            word = chunk.rstrip(_MARKS)
-            if not word or not _LATIN.issuperset(word):
-                ids = self.ids(self.whole.encode(chunk, add_special_tokens=False).ids)
-            elif chunk == (lower := word.lower()):
-                ids = self.merged(chunk)
-            else:
-                marks = self[chunk[len(word):]] if len(word) < len(chunk) else b""
-                ids = self.get(lower) or self.stems.get(lower) or self.older.get(lower)
-                if ids is None:  # a new word: spellings with capitals or marks are kept once it comes again
-                    ids = self.merged(lower)
-                    self.keep(self.stems, lower, ids)
-                    return ids + marks
-                ids += marks
-        self.keep(self, chunk, ids)
+            ids = self.ids(np.array(self.whole.encode(chunk, add_special_tokens=False).ids, "<u4"))
+        self.keep(self, {chunk: ids})
         return ids
 
-    def merged(self, word: str) -> bytes:
-        """A word of Latin letters in lower case, straight through the library's merge model."""
-        if not word.isascii():
-            word = charmap_decode(word.encode(), "strict", self.spelling)[0]
-        return self.ids([t.id for t in self.model.tokenize(word)])
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of different words of Latin letters in lower case."""
+        found = dict(zip(words, map(self.stems.get, words)))
+        missing = [word for word, ids in found.items() if ids is None]
+        again = dict(zip(missing, map(self.older.get, missing)))
+        new = [word for word, ids in again.items() if ids is None]
+        again.update(zip(new, self.merged(new)))
+        for some in batched(again.items(), 1000):
+            self.keep(self.stems, dict(some))
+        found.update(again)
+        return list(found.values())
+
+    def merged(self, words: list[str]) -> Iterator[bytes]:
+        """New words, all at once and straight through the library's merge model."""
+        spelt = charmap_decode(" ".join(words).encode(), "strict", self.spelling)[0]
+        values = np.array(self.words.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[values]) + 1).tolist()
+        held = memoryview(values)
+        return (self.ids(held[start:end]) for start, end in zip([0, *ends], ends))
 
     @staticmethod
-    def ids(values) -> bytes:
-        return struct.pack(f"<{len(values)}I", *values)
+    def ids(values: np.ndarray | memoryview) -> bytes:
+        return values.tobytes()
+
+    def of_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each whole text; NULL counts as empty."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        chunks = split.values.dictionary_encode()
+        word, marks = pc.extract_regex(chunks.dictionary, _WORD).flatten()
+        word, rest = pc.utf8_lower(word).dictionary_encode(), pc.coalesce(marks, chunks.dictionary).dictionary_encode()
+        stems = self.of_words(word.dictionary.to_numpy(zero_copy_only=False).tolist())
+        others = [self[chunk] if chunk else b"" for chunk in rest.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pc.binary_join_element_wise(
+            pa.array(stems, pa.large_binary()).take(word.indices), pa.array(others, pa.large_binary()).take(rest.indices),
+            pa.scalar(b"", pa.large_binary()), null_handling="replace", null_replacement="")
+        _, where, held = ids.take(chunks.indices).buffers()
+        edges = np.frombuffer(where, np.int64)[split.offsets].tolist() if len(chunks) else [0] * (len(texts) + 1)
+        return (held[a:b].to_pybytes() for a, b in zip(edges, edges[1:]))
 
     def of(self, text: str | None) -> bytes:
-        """The ids of a whole text; NULL counts as empty."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        """The ids of one whole text."""
+        return next(self.of_all(pa.array([text], pa.string())))
 
 
 def chunk_ids(definition: str) -> ChunkIds:

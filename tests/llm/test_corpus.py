@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +221,21 @@ def test_words_that_keep_coming_are_encoded_once(tokenizer, monkeypatch):
     assert len(encoded) == len(words) + 1
 
 
+def test_texts_encoded_together_look_up_each_word_once(tokenizer, rows):
+    """In whatever spelling and however often it comes."""
+    looked_up = []
+
+    class Counted(word_ids.ChunkIds):
+        def of_words(self, words):
+            looked_up.extend(words)
+            return super().of_words(words)
+
+    texts = [r[1] for r in rows] + ["Éa\x0bTwice twice,\ttwice.\r\nTWICE!?", "H\u0331 h\u0331 J\u030c"] * 100
+    got = list(Counted(tokenizer).of_all(pa.array(texts)))
+    assert got == [packed_ids(ids) for ids in library_ids(tokenizer, texts)]
+    assert looked_up.count("twice") == 1 and len(looked_up) == len(set(looked_up))
+
+
 def test_plans_fix_perfect_pairs_first():
     slots = packing.plan_slots({60: 3, 40: 2, 39: 1, 100: 1, 1: 1}, 100)
     assert sum(s[2] - s[1] for s in slots) == 8
